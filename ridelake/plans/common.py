@@ -43,3 +43,58 @@ def write_table(df: DataFrame, path: str, partition_by=(), replace: str = "table
 def output_path(spark: SparkSession, job: str, base: str, table: str) -> str:
     """Where ``job`` writes ``table`` for the input folder ``base``."""
     return f"{job_dir(spark, job, base)}/{table}"
+
+
+# DuckDB SQL fragments for the reference queries below each job.  The
+# reference queries run over views named after the tables.
+
+def nan_sql(column: str) -> str:
+    """True when ``column`` holds NaN.
+
+    The test goes through the value's text because DuckDB folds ``isnan`` to
+    false in filters when Parquet statistics, which omit NaN, say a column
+    has none.
+    """
+    return f"(CAST({column} AS VARCHAR) ILIKE '%nan%')"
+
+
+# Light cleaning: passengers and distance present and not NaN, distance > 0.
+LIGHT_SQL = (f"passenger_count IS NOT NULL AND NOT {nan_sql('passenger_count')} AND trip_distance IS NOT NULL "
+             f"AND NOT {nan_sql('trip_distance')} AND trip_distance > 0")
+
+
+def cut_micros_sql(ts: str) -> str:
+    """Microseconds since 1970 of ``ts``, cut down to its whole second."""
+    return f"(epoch_us({ts}) - ((epoch_us({ts}) % 1000000) + 1000000) % 1000000)"
+
+
+def duration_sql(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> str:
+    """Minutes between the whole seconds of two times, as a double."""
+    return f"(CAST({cut_micros_sql(dropoff)} - {cut_micros_sql(pickup)} AS DOUBLE) / 60000000.0::DOUBLE)"
+
+
+DURATION_SQL = duration_sql()
+
+# Strict cleaning C1-C6 over the yellow time columns.
+STRICT_SQL = (f"tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL "
+              f"AND tpep_dropoff_datetime > tpep_pickup_datetime AND trip_distance > 0 "
+              f"AND passenger_count >= 0 AND total_amount >= 0 "
+              f"AND {DURATION_SQL} > 0 AND {DURATION_SQL} <= 360")
+
+
+def folder_year_sql(path: str = "source_path") -> str:
+    return f"TRY_CAST(regexp_extract({path}, '^lake/[^/]+/([0-9]{{4}})/', 1) AS INTEGER)"
+
+
+def parse_time_sql(text: str) -> str:
+    """Trip time text as a timestamp, null unless it has the accepted shape and is a real time."""
+    return (f"CASE WHEN regexp_full_match(trim({text}), "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?') "
+            f"THEN TRY_CAST(replace(trim({text}), 'T', ' ') AS TIMESTAMP) END")
+
+
+def hour_sql(ts: str) -> str:
+    return f"CAST(hour({ts}) AS INTEGER)"
+
+
+HOUR_COLUMNS_SQL = ", ".join(f"h{h:02d}" for h in range(24))

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import paths, times
 from ridelake.operators import cleaning, demand, heatmap, lake, zones
-from ridelake.plans.common import light_yellow, strict_yellow_features
+from ridelake.plans.common import (
+    DURATION_SQL,
+    LIGHT_SQL,
+    STRICT_SQL,
+    folder_year_sql,
+    hour_sql,
+    light_yellow,
+    nan_sql,
+    parse_time_sql,
+    strict_yellow_features,
+)
 from ridelake.sources import tables
 
 
@@ -126,3 +136,129 @@ def cross_era_hourly_demand(spark: SparkSession, base: str) -> DataFrame:
     trips = lake.union_canonical(parts)
     return (trips.groupBy("year", times.pickup_hour("pickup_ts").alias("pickup_hour"))
             .agg(F.count(F.lit(1)).alias("trip_count")))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+_P = "tpep_pickup_datetime"
+_HOUR = hour_sql(_P)
+_LIGHT_CELLS = f"""SELECT PULocationID AS location, {_HOUR} AS hour, COUNT(*) AS trip_count
+FROM yellow_trips WHERE {LIGHT_SQL} GROUP BY 1, 2"""
+_LIGHT_TOTALS = f"""SELECT PULocationID AS location, COUNT(*) AS total_trips
+FROM yellow_trips WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL GROUP BY 1"""
+_TOP40 = f"""SELECT CAST(row_number() OVER (ORDER BY total_trips DESC, location) AS INTEGER) AS rank,
+  location, total_trips FROM ({_LIGHT_TOTALS}) ORDER BY total_trips DESC, location LIMIT 40"""
+_HOUR_COUNTS = ",\n  ".join(f"COUNT(*) FILTER (WHERE {_HOUR} = {h}) AS h{h:02d}" for h in range(24))
+_HOUR_LOGS = ",\n  ".join(f"ln(1 + h{h:02d}) AS h{h:02d}" for h in range(24))
+
+HOURLY_DEMAND_RAW_SQL = f"SELECT {_HOUR} AS pickup_hour, COUNT(*) AS trip_count FROM yellow_trips GROUP BY 1"
+
+HOURLY_DEMAND_LIGHT_SQL = (f"SELECT {_HOUR} AS pickup_hour, COUNT(*) AS trip_count FROM yellow_trips "
+                           f"WHERE {LIGHT_SQL} GROUP BY 1")
+
+DAILY_DEMAND_SQL = (f"SELECT CAST({_P} AS DATE) AS pickup_date, COUNT(*) AS trip_count FROM yellow_trips "
+                    f"WHERE {LIGHT_SQL} GROUP BY 1")
+
+ZONE_HOUR_DEMAND_SQL = (f"SELECT PULocationID, {_HOUR} AS pickup_hour, COUNT(*) AS trip_count "
+                        f"FROM yellow_trips GROUP BY 1, 2")
+
+TOP_ZONE_HOURS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY trip_count DESC, PULocationID NULLS FIRST,
+  pickup_hour NULLS FIRST) AS INTEGER) AS rank, PULocationID, pickup_hour, trip_count
+FROM ({ZONE_HOUR_DEMAND_SQL})
+ORDER BY trip_count DESC, PULocationID NULLS FIRST, pickup_hour NULLS FIRST LIMIT 20"""
+
+LOCATION_HOUR_DEMAND_SQL = _LIGHT_CELLS
+
+HOURLY_SHARE_SQL = f"""SELECT pickup_hour, trip_count, 100.0 * trip_count / SUM(trip_count) OVER () AS share_pct
+FROM ({HOURLY_DEMAND_LIGHT_SQL})"""
+
+LOCATION_TOTALS_SQL = _LIGHT_TOTALS
+
+TOP_LOCATIONS_SQL = _TOP40
+
+DEMAND_MATRIX_SQL = f"""SELECT PULocationID AS location,
+  {_HOUR_COUNTS}
+FROM yellow_trips WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL GROUP BY 1"""
+
+TOP_LOCATION_CELLS_SQL = f"""SELECT c.location, c.hour, c.trip_count FROM ({_LIGHT_CELLS}) c
+WHERE c.location IN (SELECT location FROM ({_TOP40}))"""
+
+DEMAND_HEATMAP_SQL = f"""WITH m AS (SELECT PULocationID AS location, COUNT(*) AS total_trips,
+  {_HOUR_COUNTS}
+FROM yellow_trips WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL GROUP BY 1),
+top AS (SELECT * FROM m ORDER BY total_trips DESC, location LIMIT 40)
+SELECT CAST(row_number() OVER (ORDER BY total_trips DESC, location) AS INTEGER) AS rank, location, total_trips,
+  {_HOUR_LOGS}
+FROM top"""
+
+YEARLY_DEMAND_HEATMAP_SQL = f"""WITH m AS (SELECT {folder_year_sql()} AS year, PULocationID AS location,
+  COUNT(*) AS total_trips,
+  {_HOUR_COUNTS}
+FROM yellow_trips WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY total_trips DESC, location) AS INTEGER) AS rank
+FROM m)
+SELECT year, rank, location, total_trips,
+  {_HOUR_LOGS}
+FROM r WHERE rank <= 40"""
+
+WEEKDAY_HOUR_DEMAND_SQL = f"""SELECT CAST(dayofweek({_P}) + 1 AS INTEGER) AS pickup_dow, {_HOUR} AS pickup_hour,
+  COUNT(*) AS trip_count FROM yellow_trips WHERE {STRICT_SQL} GROUP BY 1, 2"""
+
+TOP_OD_PAIRS_SQL = f"""WITH p AS (SELECT PULocationID, DOLocationID, COUNT(*) AS trip_count,
+  AVG(trip_distance) AS avg_distance FROM yellow_trips
+  WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY trip_count DESC, PULocationID, DOLocationID) AS INTEGER) AS rank,
+  PULocationID, DOLocationID, trip_count, avg_distance
+FROM p ORDER BY trip_count DESC, PULocationID, DOLocationID LIMIT 50"""
+
+DURATION_STATS_BY_HOUR_SQL = f"""SELECT {_HOUR} AS pickup_hour, COUNT(*) AS trips,
+  AVG({DURATION_SQL}) AS avg_duration_min, MIN({DURATION_SQL}) AS min_duration_min,
+  MAX({DURATION_SQL}) AS max_duration_min,
+  AVG(CASE WHEN NOT {nan_sql('trip_distance')} THEN trip_distance END) AS avg_distance
+FROM yellow_trips WHERE {STRICT_SQL} GROUP BY 1"""
+
+AVERAGE_HOURLY_DEMAND_SQL = f"""WITH t AS (SELECT CAST({_P} AS DATE) AS d, {_HOUR} AS h FROM yellow_trips
+  WHERE {LIGHT_SQL} AND {_P} IS NOT NULL),
+days AS (SELECT COUNT(DISTINCT d) AS n FROM t),
+hours AS (SELECT CAST(range AS INTEGER) AS pickup_hour FROM range(24))
+SELECT hours.pickup_hour, CAST(COUNT(t.h) AS BIGINT) AS trip_count,
+  CASE WHEN (SELECT n FROM days) > 0 THEN COUNT(t.h) / (SELECT n FROM days) ELSE 0.0 END AS avg_per_day
+FROM hours LEFT JOIN t ON t.h = hours.pickup_hour GROUP BY hours.pickup_hour"""
+
+BOROUGH_HOUR_DEMAND_SQL = f"""SELECT z.borough, {hour_sql("t." + _P)} AS pickup_hour, COUNT(*) AS trip_count
+FROM yellow_trips t LEFT JOIN taxi_zones z ON z.location_id = t.PULocationID
+WHERE {LIGHT_SQL} GROUP BY 1, 2"""
+
+TOP_LOCATIONS_NAMED_SQL = f"""SELECT t.rank, t.location, t.total_trips,
+  regexp_replace(z.zone, '^\\s+|\\s+$', '', 'g') AS zone_name,
+  regexp_replace(z.borough, '^\\s+|\\s+$', '', 'g') AS borough
+FROM ({_TOP40}) t LEFT JOIN taxi_zones z ON z.location_id = t.location"""
+
+AIRPORT_PICKUP_SHARE_SQL = f"""WITH t AS (SELECT {folder_year_sql()} AS year, PULocationID FROM yellow_trips
+  WHERE {LIGHT_SQL}),
+a AS (SELECT location_id FROM taxi_zones
+  WHERE lower(regexp_replace(service_zone, '^\\s+|\\s+$', '', 'g')) = 'airport')
+SELECT year, COUNT(*) AS trips,
+  CAST(COUNT(*) FILTER (WHERE PULocationID IN (SELECT location_id FROM a)) AS BIGINT) AS airport_trips,
+  COUNT(*) FILTER (WHERE PULocationID IN (SELECT location_id FROM a)) / COUNT(*) AS airport_share
+FROM t GROUP BY 1"""
+
+MONTHLY_DEMAND_TREND_SQL = f"""SELECT dataset, CAST(date_trunc('month', ts) AS DATE) AS month_start,
+  COUNT(*) AS trip_count, SUM(fare_amount) AS total_fare
+FROM (SELECT 'yellow' AS dataset, tpep_pickup_datetime AS ts, fare_amount FROM yellow_trips WHERE {LIGHT_SQL}
+      UNION ALL
+      SELECT 'green', lpep_pickup_datetime, fare_amount FROM green_trips WHERE {LIGHT_SQL})
+GROUP BY 1, 2"""
+
+YELLOW_GREEN_ZONE_SHARE_SQL = """SELECT PULocationID,
+  COUNT(*) FILTER (WHERE dataset = 'yellow') AS yellow_trips_n,
+  COUNT(*) FILTER (WHERE dataset = 'green') AS green_trips_n,
+  COUNT(*) FILTER (WHERE dataset = 'green') / COUNT(*) AS green_share
+FROM (SELECT 'yellow' AS dataset, PULocationID FROM yellow_trips
+      UNION ALL SELECT 'green', PULocationID FROM green_trips)
+WHERE PULocationID IS NOT NULL GROUP BY 1"""
+
+CROSS_ERA_HOURLY_DEMAND_SQL = f"""SELECT year, {hour_sql("ts")} AS pickup_hour, COUNT(*) AS trip_count
+FROM (SELECT {folder_year_sql()} AS year, {parse_time_sql("pickup_datetime")} AS ts FROM legacy_trips
+      UNION ALL SELECT {folder_year_sql()}, tpep_pickup_datetime FROM yellow_trips)
+GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.columns import DEFAULT_ERAS
 from ridelake.operators import features, lake, quality, schema_audit
-from ridelake.plans.common import output_path, write_table
+from ridelake.plans.common import DURATION_SQL, folder_year_sql, output_path, parse_time_sql, write_table
 from ridelake.sources import tables
 
 YEARS = tuple(range(2011, 2025))
@@ -183,3 +183,149 @@ LAKE_SPANS = (("yellow", "2009-01", "2024-06"), ("green", "2014-01", "2024-06"))
 
 def missing_months(spark: SparkSession, base: str) -> DataFrame:
     return schema_audit.missing_months(_listing(spark, base), LAKE_SPANS)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+_FY = folder_year_sql()
+
+LOAD_TRIP_LAKE_SQL = f"""SELECT 'yellow' AS dataset, {_FY} AS year, source_path, tpep_pickup_datetime AS pickup_ts,
+  tpep_dropoff_datetime AS dropoff_ts, PULocationID, DOLocationID, CAST(passenger_count AS DOUBLE) AS passenger_count,
+  trip_distance, fare_amount, total_amount FROM yellow_trips
+UNION ALL
+SELECT 'green', {_FY}, source_path, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+  CAST(passenger_count AS DOUBLE), trip_distance, fare_amount, total_amount FROM green_trips
+UNION ALL
+SELECT 'yellow', {_FY}, source_path, {parse_time_sql("pickup_datetime")}, {parse_time_sql("dropoff_datetime")},
+  PULocationID, DOLocationID, CAST(passenger_count AS DOUBLE), trip_distance, fare_amount, total_amount
+FROM legacy_trips"""
+
+SCAN_YEARS_SQL = f"""SELECT * FROM (
+  SELECT {_FY} AS year, source_path, {parse_time_sql("pickup_datetime")} AS pickup_ts, PULocationID,
+    CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance FROM legacy_trips
+  UNION ALL
+  SELECT {_FY}, source_path, tpep_pickup_datetime, PULocationID, passenger_count, trip_distance FROM yellow_trips)
+WHERE year BETWEEN 2011 AND 2024"""
+
+SCAN_YEAR_SQL = """SELECT 2024 AS year, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+  passenger_count, trip_distance, fare_amount, total_amount, source_path
+FROM yellow_trips WHERE source_path LIKE 'lake/yellow/2024/%'"""
+
+SCAN_MONTH_SQL = """SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, passenger_count, trip_distance,
+  total_amount, source_path FROM yellow_trips
+WHERE source_path = 'lake/yellow/2024/yellow_tripdata_2024-01.parquet'"""
+
+SELECT_DEMAND_COLUMNS_SQL = """SELECT tpep_pickup_datetime, PULocationID, DOLocationID, trip_distance, passenger_count,
+  fare_amount FROM yellow_trips"""
+
+SELECT_AVAILABLE_SQL = """SELECT PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, mta_tax,
+  tip_amount, tolls_amount, total_amount, payment_type, store_and_fwd_flag FROM legacy_trips"""
+
+REBALANCE_SQL = """SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count,
+  trip_distance, total_amount, source_path FROM yellow_trips"""
+
+BUILD_TRIP_FEATURES_SQL = f"""SELECT {_FY} AS year, tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
+  CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+  CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_dow, {DURATION_SQL} AS trip_duration_min,
+  PULocationID, DOLocationID, passenger_count, trip_distance, total_amount FROM yellow_trips"""
+
+YEARLY_ROW_COUNTS_SQL = f"""SELECT dataset, year, COUNT(*) AS trip_count FROM (
+  SELECT 'yellow' AS dataset, {_FY} AS year FROM yellow_trips
+  UNION ALL SELECT 'green', {_FY} FROM green_trips
+  UNION ALL SELECT 'yellow', {_FY} FROM legacy_trips) GROUP BY 1, 2"""
+
+FILE_ROW_SUMMARY_SQL = """SELECT dataset, source_path, COUNT(*) AS rows, MIN(ts) AS min_pickup, MAX(ts) AS max_pickup,
+  COUNT(*) FILTER (WHERE ts IS NULL) AS null_pickups FROM (
+  SELECT 'yellow' AS dataset, source_path, tpep_pickup_datetime AS ts FROM yellow_trips
+  UNION ALL SELECT 'green', source_path, lpep_pickup_datetime FROM green_trips) GROUP BY 1, 2"""
+
+# Listing and audit queries.
+
+_DATA_FILES = """(SELECT path, size_bytes, columns,
+    regexp_extract(path, '^lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)$', 1) AS dataset,
+    CAST(regexp_extract(path, '^lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)$', 2) AS INTEGER) AS year,
+    regexp_extract(path, '^lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)$', 3) AS file_name
+  FROM lake_files WHERE regexp_full_match(path, 'lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)') AND size_bytes > 0)"""
+
+_YELLOW_SAMPLES = f"""(SELECT year, arg_min(file_name, file_name) AS file_name, arg_min(columns, file_name) AS columns
+  FROM {_DATA_FILES} WHERE dataset = 'yellow' AND columns IS NOT NULL GROUP BY year)"""
+
+_CATALOG = f"""(SELECT year, file_name, CAST(generate_subscripts(columns, 1) AS INTEGER) AS ordinal,
+    unnest(columns).name AS column_name, unnest(columns).type AS data_type FROM {_YELLOW_SAMPLES})"""
+
+_ERA_CATALOG = f"""(SELECT CASE WHEN year BETWEEN 2011 AND 2014 THEN '2011-2014' ELSE '2015-2024' END AS era, *
+  FROM {_CATALOG} WHERE year BETWEEN 2011 AND 2024)"""
+
+LIST_YEAR_FILES_SQL = f"SELECT year, file_name, path FROM {_DATA_FILES} WHERE dataset = 'yellow'"
+
+FIRST_FILE_PER_YEAR_SQL = f"""SELECT year, MIN(file_name) AS file_name, arg_min(path, file_name) AS path
+FROM {_DATA_FILES} WHERE dataset = 'yellow' GROUP BY year"""
+
+LAKE_FILE_INVENTORY_SQL = f"""SELECT dataset, year, COUNT(*) AS file_count, MIN(file_name) AS example_file
+FROM {_DATA_FILES} GROUP BY 1, 2"""
+
+RESOLVE_PICKUP_COLUMN_SQL = f"""SELECT path,
+  CASE WHEN len(list_filter(columns, lambda c: lower(c.name) = 'tpep_pickup_datetime')) > 0 THEN 'tpep_pickup_datetime'
+       WHEN len(list_filter(columns, lambda c: lower(c.name) = 'lpep_pickup_datetime')) > 0 THEN 'lpep_pickup_datetime'
+       WHEN len(list_filter(columns, lambda c: lower(c.name) = 'pickup_datetime')) > 0 THEN 'pickup_datetime' END
+    AS pickup_column,
+  COALESCE(list_filter(columns, lambda c: lower(c.name) = 'tpep_pickup_datetime')[1].type,
+           list_filter(columns, lambda c: lower(c.name) = 'lpep_pickup_datetime')[1].type,
+           list_filter(columns, lambda c: lower(c.name) = 'pickup_datetime')[1].type) AS pickup_type
+FROM {_DATA_FILES} WHERE columns IS NOT NULL"""
+
+SCHEMA_CATALOG_SQL = f"SELECT year, file_name, ordinal, column_name, data_type FROM {_CATALOG}"
+
+_PRESENCE_CELLS = ",\n  ".join(
+    f"CASE WHEN (SELECT COUNT(*) FROM {_YELLOW_SAMPLES} WHERE year = {y}) > 0 "
+    f"THEN COALESCE(bool_or(year = {y}), FALSE) END AS y{y}" for y in YEARS)
+
+COLUMN_PRESENCE_SQL = f"""SELECT column_name,
+  {_PRESENCE_CELLS}
+FROM {_CATALOG} WHERE year BETWEEN 2011 AND 2024 GROUP BY column_name"""
+
+ERA_SUMMARY_SQL = f"""SELECT era, COUNT(DISTINCT year) AS years_loaded, COUNT(DISTINCT column_name) AS column_count
+FROM {_ERA_CATALOG} GROUP BY era"""
+
+SCHEMA_DRIFT_AUDIT_SQL = f"""SELECT era, column_name, list_sort(list_distinct(list(year))) AS years_present,
+  list_sort(list_distinct(list(data_type))) AS data_types, COUNT(DISTINCT data_type) > 1 AS has_conflict
+FROM {_ERA_CATALOG} GROUP BY era, column_name"""
+
+TYPE_CONFLICTS_SQL = f"""SELECT era, column_name, list_sort(list_distinct(list(data_type))) AS data_types
+FROM {_ERA_CATALOG} GROUP BY era, column_name HAVING COUNT(DISTINCT data_type) > 1"""
+
+TYPE_HISTORY_SQL = f"""SELECT era, column_name,
+  list({{'year': year, 'data_type': data_type}} ORDER BY year, data_type) AS history
+FROM {_ERA_CATALOG} GROUP BY era, column_name"""
+
+SCHEMA_TYPE_DIFF_SQL = f"""SELECT a.column_name, a.data_type AS type_a, b.data_type AS type_b
+FROM {_CATALOG} a JOIN {_CATALOG} b ON a.column_name = b.column_name
+WHERE a.year = 2010 AND b.year = 2024 AND a.data_type <> b.data_type"""
+
+ALL_COLUMNS_SQL = f"SELECT DISTINCT column_name FROM {_CATALOG} WHERE year BETWEEN 2011 AND 2024"
+
+COLUMNS_ONLY_IN_SQL = f"""WITH e AS (SELECT DISTINCT era, column_name FROM {_ERA_CATALOG})
+SELECT era, column_name FROM e
+WHERE column_name NOT IN (SELECT column_name FROM e AS o WHERE o.era <> e.era)"""
+
+COMMON_COLUMNS_SQL = f"""SELECT column_name FROM {_ERA_CATALOG} GROUP BY column_name
+HAVING COUNT(DISTINCT era) = 2"""
+
+_ALL_FOOTERS = f"""(SELECT dataset, year, path, unnest(columns).name AS column_name, unnest(columns).type AS data_type
+  FROM {_DATA_FILES} WHERE columns IS NOT NULL)"""
+
+WITHIN_YEAR_TYPE_DRIFT_SQL = f"""SELECT dataset, year, column_name, list_sort(list_distinct(list(data_type))) AS data_types,
+  COUNT(DISTINCT path) AS file_count FROM {_ALL_FOOTERS} GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT data_type) > 1"""
+
+CASE_VARIANT_COLUMNS_SQL = f"""SELECT lower(column_name) AS lower_name,
+  list_sort(list_distinct(list(column_name))) AS spellings, COUNT(DISTINCT path) AS file_count
+FROM {_ALL_FOOTERS} GROUP BY 1 HAVING COUNT(DISTINCT column_name) > 1"""
+
+MISSING_MONTHS_SQL = """WITH spans AS (SELECT * FROM (VALUES ('yellow', DATE '2009-01-01', DATE '2024-06-01'),
+                                          ('green', DATE '2014-01-01', DATE '2024-06-01')) s(dataset, lo, hi)),
+expected AS (SELECT dataset, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month
+  FROM spans, LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS m))
+SELECT e.dataset, e.year, e.month FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM lake_files f WHERE f.size_bytes > 0 AND f.path =
+  'lake/' || e.dataset || '/' || lpad(CAST(e.year AS VARCHAR), 4, '0') || '/' || e.dataset || '_tripdata_'
+  || lpad(CAST(e.year AS VARCHAR), 4, '0') || '-' || lpad(CAST(e.month AS VARCHAR), 2, '0') || '.parquet')"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.plans.common import LIGHT_SQL, folder_year_sql, hour_sql
 from ridelake.session import job_dir
 from ridelake.sources.tables import table_path
 from ridelake.streaming import jobs
@@ -47,3 +48,22 @@ def incremental_file_discovery(spark: SparkSession, base: str) -> DataFrame:
     output, checkpoint = _dirs(spark, "incremental_file_discovery", base)
     jobs.file_discovery(spark, table_path(base, "lake_files"), output, checkpoint)
     return jobs.read_discovered(spark, output)
+
+
+# Reference SQL (DuckDB): once all input has arrived, each stream's table
+# equals the batch result below.
+
+STREAM_CLEAN_TRIP_INGEST_SQL = f"""SELECT {folder_year_sql()} AS year, tpep_pickup_datetime, tpep_dropoff_datetime,
+  PULocationID, passenger_count, trip_distance, total_amount, source_path FROM yellow_trips WHERE {LIGHT_SQL}"""
+
+STREAM_HOURLY_DEMAND_SQL = f"""SELECT {hour_sql("tpep_pickup_datetime")} AS pickup_hour, COUNT(*) AS trip_count
+FROM yellow_trips WHERE {LIGHT_SQL} GROUP BY 1"""
+
+STREAM_ZONE_HOUR_DEMAND_SQL = f"""SELECT PULocationID AS location, {hour_sql("tpep_pickup_datetime")} AS hour,
+  COUNT(*) AS trip_count FROM yellow_trips WHERE {LIGHT_SQL} GROUP BY 1, 2"""
+
+INCREMENTAL_FILE_DISCOVERY_SQL = """SELECT path,
+  regexp_extract(path, '^lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)$', 1) AS dataset,
+  CAST(regexp_extract(path, '^lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)$', 2) AS INTEGER) AS year,
+  CAST(len(columns) AS INTEGER) AS column_count
+FROM lake_files WHERE regexp_full_match(path, 'lake/([^/]+)/([0-9]{4})/([^/]+[.]parquet)') AND size_bytes > 0"""
