@@ -82,6 +82,12 @@ def pickup_dow(ts) -> Column:
     return F.dayofweek(_col(ts))
 
 
+def hour_slot(ts) -> Column:
+    """A wall-clock time cut down to the start of its hour, still ``timestamp_ntz``."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def month_start(ts) -> Column:
     """First day of the calendar month of a wall-clock time, as a date."""
     return F.trunc(F.to_date(_col(ts)), "MM")

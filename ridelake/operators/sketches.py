@@ -80,13 +80,13 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float =
     """
     counters = 2 * math.ceil(1.0 / error)
     summaries = misra_gries_summaries(df, key, counters)
-    merged = summaries.groupBy("key").agg(F.sum("cnt").alias("est"), F.sum("rows").alias("rows"))
-    # The single null-key row carries the table's row count to every key row
-    # through a window over at most (partitions x counters) summary rows.
-    from pyspark.sql import Window
+    merged = (summaries.filter(F.col("key").isNotNull())
+              .groupBy("key").agg(F.sum("cnt").alias("est")))
+    # The table's row count is a global aggregate of the summaries: one row.
+    total = summaries.agg(F.sum("rows").alias("__n"))
     threshold = F.lit(support - error) * F.col("__n")
-    return (merged.withColumn("__n", F.max("rows").over(Window.partitionBy()))
-            .filter(F.col("key").isNotNull() & (F.col("est") >= threshold))
+    return (merged.join(F.broadcast(total), how="cross")
+            .filter(F.col("est") >= threshold)
             .select(F.col("key").alias(key), F.col("est").alias(name)))
 
 

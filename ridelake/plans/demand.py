@@ -63,10 +63,8 @@ def demand_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_location_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Cells of the 40 busiest zones.  Both sides come from the same light-clean scan."""
-    light = light_yellow(spark, base)
-    top = demand.top_locations(demand.location_totals(light), k=40)
-    return demand.keep_top_locations(demand.location_hour_demand(light), top)
+    """Cells of the 40 busiest zones, from one aggregation of the light-clean trips."""
+    return heatmap.top_location_cells(light_yellow(spark, base), k=40)
 
 
 def demand_heatmap(spark: SparkSession, base: str) -> DataFrame:

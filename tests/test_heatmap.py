@@ -56,3 +56,9 @@ def test_yearly_heatmap_ranks_within_each_year(spark):
     more = trips_from_cells(spark, [(7, 3, 2)]).withColumn("year", F.lit(2023))
     out = heatmap.demand_heatmap_by(trips.unionByName(more), "year", k=2).collect()
     assert sorted((r.year, r.rank, r.location) for r in out) == [(2023, 1, 7), (2024, 1, 3), (2024, 2, 1)]
+
+
+def test_top_location_cells_keep_the_null_hour_cell(spark):
+    out = {(r.location, r.hour, r.trip_count)
+           for r in heatmap.top_location_cells(trips_from_cells(spark, CELLS), k=2).collect()}
+    assert out == {(3, 0, 1), (3, None, 4), (1, 0, 3), (1, 1, 1)}
