@@ -40,34 +40,28 @@ def approx_distinct_by(df: DataFrame, by: str, value: str, rsd: float = 0.01,
 
 
 def misra_gries_summaries(df: DataFrame, key: str, counters: int) -> DataFrame:
-    """One Misra-Gries summary of ``key`` per partition, plus each partition's row count.
+    """One Misra-Gries summary of ``key`` per partition.
 
     Each Arrow batch is counted with pandas and folded into at most
     ``counters`` counters, so a task holds ``counters`` plus one batch of
     keys at any time.  A counter underestimates its key by at most
     rows / (counters + 1); summing the summaries of all partitions keeps that
-    bound relative to the table's row count.  Rows with a null key count in
-    the row total only.
+    bound relative to the table's row count.  Null keys are not counted.
     """
     def summarise(batches):
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             counts = batch[key].dropna().astype("int64").value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        yield pd.DataFrame({"key": summary.index.astype("int64"), "cnt": summary.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"key": pd.Series([None], dtype="Int64"), "cnt": [0], "rows": [rows]})
+        yield pd.DataFrame({"key": summary.index.astype("int64"), "cnt": summary.values.astype("int64")})
 
-    return df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
-        summarise, "key bigint, cnt bigint, rows bigint")
+    return df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(summarise, "key bigint, cnt bigint")
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float = 0.005,
@@ -82,8 +76,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float =
     summaries = misra_gries_summaries(df, key, counters)
     merged = (summaries.filter(F.col("key").isNotNull())
               .groupBy("key").agg(F.sum("cnt").alias("est")))
-    # The table's row count is a global aggregate of the summaries: one row.
-    total = summaries.agg(F.sum("rows").alias("__n"))
+    # The row count is a global aggregate with no columns to read (Parquet
+    # answers it from footers): one row, joined to every candidate.
+    total = df.agg(F.count(F.lit(1)).alias("__n"))
     threshold = F.lit(support - error) * F.col("__n")
     return (merged.join(F.broadcast(total), how="cross")
             .filter(F.col("est") >= threshold)
