@@ -174,6 +174,12 @@ def common_columns(catalog: DataFrame, eras=DEFAULT_ERAS) -> DataFrame:
     return _era_names(catalog, first, eras).intersect(_era_names(catalog, second, eras))
 
 
+def report_head(report: DataFrame, n: int | None = None, key: str = "column_name") -> DataFrame:
+    """The first ``n`` entries of a report in ``key`` order; the whole report when ``n`` is None."""
+    ordered = report.orderBy(key)
+    return ordered if n is None else ordered.limit(n)
+
+
 def footer_columns(files: DataFrame) -> DataFrame:
     """One row per footer column of every listed data file."""
     return files.select("dataset", "year", "path", F.explode("columns").alias("c")).select(

@@ -104,12 +104,16 @@ def daily_demand_watermarked(spark: SparkSession, source: str, output: str, chec
     dropped.
     """
     trips = stream_table(spark, source, YELLOW_SCHEMA, max_files_per_trigger)
-    event = F.col("tpep_pickup_datetime").cast("timestamp")
+    # Watermarks need a zoned timestamp: the wall-clock reading is taken as a
+    # UTC instant, and day windows (aligned to the epoch) map back to dates
+    # through epoch days, so no session time zone enters.
+    event = F.timestamp_micros(times.epoch_micros("tpep_pickup_datetime"))
     timed = trips.filter(F.col("tpep_pickup_datetime").isNotNull()).withColumn("event_time", event)
+    day_number = (F.unix_micros(F.col("day.start")) / F.lit(86_400_000_000)).cast("int")
     daily = (timed.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day").alias("day"))
              .agg(F.count(F.lit(1)).alias("trip_count"))
-             .select(F.to_date(F.col("day.start")).alias("pickup_date"), "trip_count"))
+             .select(F.date_from_unix_date(day_number).alias("pickup_date"), "trip_count"))
     writer = (daily.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)

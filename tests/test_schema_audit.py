@@ -125,3 +125,9 @@ def test_missing_months(listing):
     got = {(r.dataset, r.year, r.month) for r in
            sa.missing_months(listing, [("yellow", "2024-01", "2024-04")]).collect()}
     assert got == {("yellow", 2024, 3), ("yellow", 2024, 4)}
+
+
+def test_report_head_cuts_in_name_order(catalog):
+    names = [r.column_name for r in sa.report_head(sa.all_columns(catalog), 3).collect()]
+    assert names == sorted(r.column_name for r in sa.all_columns(catalog).collect())[:3]
+    assert sa.report_head(sa.all_columns(catalog)).count() == sa.all_columns(catalog).count()
