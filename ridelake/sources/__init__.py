@@ -1,5 +1,6 @@
 """Readers for the trip tables, the lake listing and trip streams."""
 
+from ridelake.sources.lake import lake_listing, list_lake, read_footers, read_lake
 from ridelake.sources.tables import (
     green_trips,
     lake_files,
@@ -12,6 +13,10 @@ from ridelake.sources.tables import (
 )
 
 __all__ = [
+    "lake_listing",
+    "list_lake",
+    "read_footers",
+    "read_lake",
     "green_trips",
     "lake_files",
     "legacy_trips",
