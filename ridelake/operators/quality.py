@@ -53,15 +53,22 @@ def column_null_profile(df: DataFrame) -> DataFrame:
 
 
 def late_rows_by_file(df: DataFrame, pickup: str = "tpep_pickup_datetime", path: str = "source_path") -> DataFrame:
-    """Per source file: rows, and rows picked up before or after the month the file is named for."""
-    start = F.make_timestamp_ntz(paths.named_year(path), paths.named_month(path), F.lit(1),
-                                 F.lit(0), F.lit(0), F.lit(0))
-    end = start + F.expr("INTERVAL 1 MONTH")
+    """Per source file: rows, and rows picked up before or after the month the file is named for.
+
+    A pickup lies before the named month exactly when its (year, month) is
+    smaller, so rows are first counted per (file, pickup year, pickup
+    month) with partial aggregation; the file name is parsed once per such
+    group, never per row.
+    """
     p = F.col(pickup)
-    return (df.groupBy(path)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(p < start).alias("before_month"),
-                 F.count_if(p >= end).alias("after_month")))
+    monthly = (df.groupBy(path, F.year(p).alias("py"), F.month(p).alias("pm"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    pickup_month = F.col("py") * 12 + F.col("pm")
+    named = paths.named_year(path) * 12 + paths.named_month(path)
+    return (monthly.groupBy(path)
+            .agg(F.sum("n").alias("rows"),
+                 F.coalesce(F.sum(F.when(pickup_month < named, F.col("n"))), F.lit(0)).alias("before_month"),
+                 F.coalesce(F.sum(F.when(pickup_month > named, F.col("n"))), F.lit(0)).alias("after_month")))
 
 
 def file_row_summary(trips: DataFrame, pickup: str = "pickup_ts", path: str = "source_path") -> DataFrame:
@@ -72,9 +79,15 @@ def file_row_summary(trips: DataFrame, pickup: str = "pickup_ts", path: str = "s
                  F.count_if(p.isNull()).alias("null_pickups")))
 
 
-def yearly_row_counts(trips: DataFrame) -> DataFrame:
-    """Rows per dataset and year folder."""
-    return trips.groupBy("dataset", "year").agg(F.count(F.lit(1)).alias("trip_count"))
+def yearly_row_counts(trips: DataFrame, path: str = "source_path") -> DataFrame:
+    """Rows per dataset and year folder.
+
+    Rows are counted per source file first; the year folder is then read
+    from each file's path once, not from every row.
+    """
+    per_file = trips.groupBy("dataset", path).agg(F.count(F.lit(1)).alias("n"))
+    return (per_file.groupBy("dataset", paths.folder_year(path).alias("year"))
+            .agg(F.sum("n").alias("trip_count")))
 
 
 def unparseable_times(df: DataFrame, column: str = "pickup_datetime") -> DataFrame:

@@ -62,7 +62,8 @@ def select_available(spark: SparkSession, base: str) -> DataFrame:
 
 
 def describe_schema(spark: SparkSession, base: str) -> DataFrame:
-    return schema_audit.describe_schema(tables.yellow_trips(spark, base))
+    """Columns of the yellow table as its own files declare them (footer only; no rows are read)."""
+    return schema_audit.describe_schema(spark.read.parquet(tables.table_path(base, "yellow_trips")))
 
 
 PREVIEW_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "trip_distance", "total_amount")
@@ -89,9 +90,10 @@ def build_trip_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def yearly_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    parts = [lake.canonical_trips(tables.yellow_trips(spark, base), "yellow", ("dataset", "year")),
-             lake.canonical_trips(tables.green_trips(spark, base), "green", ("dataset", "year")),
-             lake.canonical_trips(tables.legacy_trips(spark, base), "yellow", ("dataset", "year"))]
+    cols = ("dataset", "source_path")
+    parts = [lake.canonical_trips(tables.yellow_trips(spark, base), "yellow", cols),
+             lake.canonical_trips(tables.green_trips(spark, base), "green", cols),
+             lake.canonical_trips(tables.legacy_trips(spark, base), "yellow", cols)]
     return quality.yearly_row_counts(lake.union_canonical(parts))
 
 
