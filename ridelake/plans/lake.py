@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.columns import DEFAULT_ERAS
 from ridelake.operators import features, lake, quality, schema_audit
