@@ -330,3 +330,9 @@ SELECT e.dataset, e.year, e.month FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM lake_files f WHERE f.size_bytes > 0 AND f.path =
   'lake/' || e.dataset || '/' || lpad(CAST(e.year AS VARCHAR), 4, '0') || '/' || e.dataset || '_tripdata_'
   || lpad(CAST(e.year AS VARCHAR), 4, '0') || '-' || lpad(CAST(e.month AS VARCHAR), 2, '0') || '.parquet')"""
+
+DESCRIBE_SCHEMA_SQL = """SELECT CAST(column_index AS INTEGER) AS ordinal, column_name,
+  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+    WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+  is_nullable AS nullable
+FROM duckdb_columns() WHERE table_name = 'yellow_trips'"""
