@@ -15,8 +15,14 @@ from ridelake.sources.tables import table_path
 from ridelake.streaming import jobs
 
 
+# Version of the streaming jobs' state and output layout.  A change to a
+# stream's aggregation must bump it, so that a checkpoint written by the
+# earlier layout is never resumed with the new one.
+STATE_VERSION = 1
+
+
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
-    root = job_dir(spark, job, base)
+    root = job_dir(spark, f"{job}-v{STATE_VERSION}", base)
     return f"{root}/output", f"{root}/checkpoint"
 
 

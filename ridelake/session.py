@@ -45,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()

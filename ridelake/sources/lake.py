@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,15 @@ LISTING_SCHEMA = ("path string, size_bytes bigint, modified_at timestamp_ntz, "
                   "columns array<struct<name:string,type:string,nullable:boolean>>, location string")
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toString().rstrip("/")
+def relative_path(location, root: str, root_name: str):
+    """``<root_name>/<path below the root>`` for a file location below ``root``.
 
-
-def relative_path(location, qualified_root: str, root_name: str):
-    """``<root_name>/<path below the root>`` for a qualified file location."""
-    start = len(qualified_root) + 2
-    return F.concat(F.lit(root_name + "/"), F.substring(location, start, 1 << 30))
+    ``root`` may carry a scheme or not; the location is matched on the
+    root's path part, so ``/data/lake`` and ``hdfs://nn/data/lake`` agree.
+    """
+    root_path = urlparse(root).path.rstrip("/") + "/"
+    start = F.instr(location, root_path) + F.lit(len(root_path))
+    return F.concat(F.lit(root_name + "/"), F.substr(location, start))
 
 
 def list_lake(spark: SparkSession, root: str, root_name: str = "lake") -> DataFrame:
@@ -44,10 +43,9 @@ def list_lake(spark: SparkSession, root: str, root_name: str = "lake") -> DataFr
     Names starting with '.' or '_' (checksums, commit markers) are hidden by
     Spark's file listing and do not appear.
     """
-    qualified = _qualified(spark, root)
     objects = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
                .select("path", "length", "modificationTime"))
-    return objects.select(relative_path(F.col("path"), qualified, root_name).alias("path"),
+    return objects.select(relative_path(F.col("path"), root, root_name).alias("path"),
                           F.col("length").alias("size_bytes"),
                           F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                           F.col("path").alias("location"))

@@ -46,13 +46,6 @@ def taxi_zones(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "taxi_zones")
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def stream_table(spark: SparkSession, path: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table as an unbounded stream with a declared schema.
@@ -64,9 +57,8 @@ def stream_table(spark: SparkSession, path: str, schema: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
-        return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
-    # A file source lists a folder; a one-name glob keeps the stream to
-    # exactly that file.
+    # A file source needs a folder to list.  A glob of exactly one name,
+    # relative to the parent folder, matches the file itself or, for a
+    # folder, the files inside it.
     return reader.option("basePath", parent).parquet(f"{parent}/{{{name}}}")
