@@ -49,7 +49,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     stack = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, null_count, nan_count)"
     return (wide.selectExpr("__total AS total_rows", stack)
             .select("column_name", "total_rows", "null_count", "nan_count",
-                    (F.lit(100.0) * F.col("null_count") / F.col("total_rows")).alias("null_pct")))
+                    F.try_divide(F.lit(100.0) * F.col("null_count"), F.col("total_rows")).alias("null_pct")))
 
 
 def late_rows_by_file(df: DataFrame, pickup: str = "tpep_pickup_datetime", path: str = "source_path") -> DataFrame:

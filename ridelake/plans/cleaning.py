@@ -28,8 +28,7 @@ def clean_trips_strict(spark: SparkSession, base: str) -> DataFrame:
     cleaned = features.with_canonical_times(cleaning.clean_strict(yellow))
     cleaned = cleaned.withColumn("trip_duration_min", times.duration_minutes("pickup_ts", "dropoff_ts"))
     path = output_path(spark, "clean_trips_strict", base, "trips")
-    write_table(cleaned.select(*STRICT_COLUMNS), path)
-    return spark.read.parquet(path).select(*STRICT_COLUMNS)
+    return write_table(cleaned.select(*STRICT_COLUMNS), path)
 
 
 def clean_trips_light(spark: SparkSession, base: str) -> DataFrame:
@@ -105,8 +104,7 @@ def quarantine_invalid_trips(spark: SparkSession, base: str) -> DataFrame:
     """Write strict-cleaning rejects with their first failing rule; return the written table."""
     rejected = cleaning.quarantine_strict(tables.yellow_trips(spark, base)).select(*QUARANTINE_COLUMNS)
     path = output_path(spark, "quarantine_invalid_trips", base, "quarantine")
-    write_table(rejected, path, partition_by=("reason",))
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return write_table(rejected, path, partition_by=("reason",))
 
 
 # Reference SQL (DuckDB) for the jobs above.

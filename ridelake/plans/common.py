@@ -21,7 +21,7 @@ def strict_yellow_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by=(), replace: str = "table",
-                max_records_per_file: int = 5_000_000) -> None:
+                max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output.
 
     ``replace="table"`` replaces the whole table.  ``replace="partitions"``
@@ -38,6 +38,9 @@ def write_table(df: DataFrame, path: str, partition_by=(), replace: str = "table
         mode = "dynamic" if replace == "partitions" else "static"
         writer = writer.option("partitionOverwriteMode", mode)
     writer.parquet(path)
+    # Read back with the written schema: nothing is inferred, so an empty
+    # result reads back as an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def output_path(spark: SparkSession, job: str, base: str, table: str) -> str:

@@ -23,8 +23,7 @@ def load_trip_lake(spark: SparkSession, base: str) -> DataFrame:
              lake.canonical_trips(tables.green_trips(spark, base), "green"),
              lake.canonical_trips(tables.legacy_trips(spark, base), "yellow")]
     path = output_path(spark, "load_trip_lake", base, "trips")
-    write_table(lake.union_canonical(parts), path, partition_by=("dataset", "year"))
-    return spark.read.parquet(path).select(*lake.LAKE_COLUMNS)
+    return write_table(lake.union_canonical(parts), path, partition_by=("dataset", "year"))
 
 
 def scan_years(spark: SparkSession, base: str, first: int = 2011, last: int = 2024) -> DataFrame:
@@ -84,8 +83,7 @@ def build_trip_features(spark: SparkSession, base: str) -> DataFrame:
     """Write the yellow feature table and return the written table."""
     feats = features.trip_features(tables.yellow_trips(spark, base))
     path = output_path(spark, "build_trip_features", base, "features")
-    write_table(feats, path)
-    return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
+    return write_table(feats, path)
 
 
 def yearly_row_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -16,8 +16,7 @@ def dedupe_exact_trips(spark: SparkSession, base: str) -> DataFrame:
     """Write one copy of each distinct yellow row and return the written table."""
     deduped = quality.dedupe_exact(tables.yellow_trips(spark, base))
     path = output_path(spark, "dedupe_exact_trips", base, "trips")
-    write_table(deduped, path)
-    return spark.read.parquet(path).select(*YELLOW_COLUMNS)
+    return write_table(deduped, path)
 
 
 def duplicate_row_report(spark: SparkSession, base: str) -> DataFrame:
@@ -36,8 +35,7 @@ def unparseable_legacy_times(spark: SparkSession, base: str) -> DataFrame:
     """Write legacy rows with unreadable pickup text to a quarantine table; report per raw text."""
     rejected = quality.unparseable_times(tables.legacy_trips(spark, base), "pickup_datetime")
     path = output_path(spark, "unparseable_legacy_times", base, "quarantine")
-    write_table(rejected, path)
-    return quality.unparseable_time_report(spark.read.parquet(path), "pickup_datetime")
+    return quality.unparseable_time_report(write_table(rejected, path), "pickup_datetime")
 
 
 def legacy_payment_label_counts(spark: SparkSession, base: str) -> DataFrame:

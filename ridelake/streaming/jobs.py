@@ -39,9 +39,20 @@ def clean_trip_ingest(spark: SparkSession, source: str, output: str, checkpoint:
     return _run(writer, available_now)
 
 
+INGEST_SCHEMA = ("year int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+                 "PULocationID bigint, passenger_count double, trip_distance double, total_amount double, "
+                 "source_path string")
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The ingested table; only files committed by the stream's log are read."""
-    return spark.read.parquet(output).select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(output).select(*INGEST_COLUMNS)
+
+
+def _start_table(spark: SparkSession, output: str, schema: str) -> None:
+    """Create the result table empty, so it can be read before the first batch lands."""
+    (spark.createDataFrame([], schema + ", batch_id bigint").write.mode("append")
+     .partitionBy("batch_id").parquet(output))
 
 
 def _snapshot_writer(output: str):
@@ -59,14 +70,19 @@ def hourly_demand_stream(spark: SparkSession, source: str, output: str, checkpoi
     trips = cleaning.clean_light(stream_table(spark, source, YELLOW_SCHEMA, max_files_per_trigger))
     counts = (trips.groupBy(times.pickup_hour("tpep_pickup_datetime").alias("pickup_hour"))
               .agg(F.count(F.lit(1)).alias("trip_count")))
+    _start_table(spark, output, HOURLY_SCHEMA)
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_snapshot_writer(output)))
     return _run(writer, available_now)
 
 
+HOURLY_SCHEMA = "pickup_hour int, trip_count bigint"
+CELL_SCHEMA = "location bigint, hour int, trip_count bigint"
+
+
 def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The newest complete snapshot published by ``hourly_demand_stream``."""
-    table = spark.read.parquet(output)
+    table = spark.read.schema(HOURLY_SCHEMA + ", batch_id bigint").parquet(output)
     latest = table.agg(F.max("batch_id").alias("batch_id"))
     return table.join(latest, "batch_id", "left_semi").drop("batch_id")
 
@@ -82,6 +98,7 @@ def zone_hour_demand_stream(spark: SparkSession, source: str, output: str, check
     cells = (trips.groupBy(F.col("PULocationID").alias("location"),
                            times.pickup_hour("tpep_pickup_datetime").alias("hour"))
              .agg(F.count(F.lit(1)).alias("trip_count")))
+    _start_table(spark, output, CELL_SCHEMA)
     writer = (cells.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_snapshot_writer(output)))
     return _run(writer, available_now)
@@ -89,7 +106,7 @@ def zone_hour_demand_stream(spark: SparkSession, source: str, output: str, check
 
 def read_upserted_cells(spark: SparkSession, output: str) -> DataFrame:
     """Current value of every cell in the table written by ``zone_hour_demand_stream``."""
-    table = spark.read.parquet(output)
+    table = spark.read.schema(CELL_SCHEMA + ", batch_id bigint").parquet(output)
     return (table.groupBy("location", "hour")
             .agg(F.max_by("trip_count", "batch_id").alias("trip_count")))
 
@@ -120,7 +137,7 @@ def daily_demand_watermarked(spark: SparkSession, source: str, output: str, chec
 
 
 def read_daily(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("pickup_date", "trip_count")
+    return spark.read.schema("pickup_date date, trip_count bigint").parquet(output)
 
 
 DISCOVERY_COLUMNS = ("path", "dataset", "year", "column_count")
@@ -140,4 +157,4 @@ def file_discovery(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def read_discovered(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*DISCOVERY_COLUMNS)
+    return spark.read.schema("path string, dataset string, year int, column_count int").parquet(output)
