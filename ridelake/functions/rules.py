@@ -102,6 +102,7 @@ def light_rule(distance="trip_distance", passengers="passenger_count") -> Column
 
 
 def conjunction(predicates) -> Column:
+    """All predicates joined with AND; True when there are none."""
     out = None
     for p in predicates:
         out = p if out is None else out & p

@@ -46,10 +46,12 @@ def trip_count_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of yellow trip rows, repeats and invalid rows included."""
     return demand.row_count(tables.yellow_trips(spark, base))
 
 
 def valid_row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of yellow trip rows left by light cleaning."""
     return demand.row_count(cleaning.clean_light(tables.yellow_trips(spark, base)))
 
 
@@ -63,37 +65,44 @@ _P, _D = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
 def filter_times_ordered(spark: SparkSession, base: str) -> DataFrame:
+    """Rule C2 alone: yellow trips whose drop-off is strictly after pickup."""
     yellow = tables.yellow_trips(spark, base)
     return yellow.filter(rules.times_ordered(_P, _D)).select(_P, _D, "source_path")
 
 
 def filter_positive_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Rule C3 alone: yellow trips with a positive distance (NaN passes)."""
     yellow = tables.yellow_trips(spark, base)
     return yellow.filter(rules.positive_distance()).select("trip_distance", _P, "source_path")
 
 
 def filter_nonnegative_passengers(spark: SparkSession, base: str) -> DataFrame:
+    """Rule C4 alone: yellow trips with zero or more passengers."""
     yellow = tables.yellow_trips(spark, base)
     return yellow.filter(rules.nonnegative_passengers()).select("passenger_count", _P, "source_path")
 
 
 def filter_nonnegative_total(spark: SparkSession, base: str) -> DataFrame:
+    """Rule C5 alone: yellow trips whose total amount is zero or more."""
     yellow = tables.yellow_trips(spark, base)
     return yellow.filter(rules.nonnegative_total()).select("total_amount", _P, "source_path")
 
 
 def filter_duration_within(spark: SparkSession, base: str) -> DataFrame:
+    """Rule C6 alone: yellow trips lasting more than 0 and at most 360 minutes, with the duration."""
     yellow = tables.yellow_trips(spark, base)
     return (yellow.filter(rules.duration_within(_P, _D))
             .select(_P, _D, times.duration_minutes(_P, _D).alias("trip_duration_min")))
 
 
 def filter_drop_missing(spark: SparkSession, base: str) -> DataFrame:
+    """Rule C7 alone: yellow trips with passenger count and distance present and not NaN."""
     yellow = tables.yellow_trips(spark, base)
     return cleaning.drop_missing(yellow).select("passenger_count", "trip_distance", "source_path")
 
 
 def rule_rejection_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Data-quality report: trips failing each rule alone, and failing it after passing the earlier strict rules."""
     return cleaning.rule_rejection_counts(tables.yellow_trips(spark, base))
 
 

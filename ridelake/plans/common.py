@@ -86,6 +86,7 @@ STRICT_SQL = (f"tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NO
 
 
 def folder_year_sql(path: str = "source_path") -> str:
+    """DuckDB expression for the integer year folder of a lake path."""
     return f"TRY_CAST(regexp_extract({path}, '^lake/[^/]+/([0-9]{{4}})/', 1) AS INTEGER)"
 
 
@@ -97,6 +98,7 @@ def parse_time_sql(text: str) -> str:
 
 
 def hour_sql(ts: str) -> str:
+    """DuckDB expression for the hour of day as an integer."""
     return f"CAST(hour({ts}) AS INTEGER)"
 
 

@@ -27,38 +27,47 @@ def hourly_demand_raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_demand_light(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean trips per pickup hour (the bar chart's data), sorted by hour."""
     return demand.order_by_hour(demand.hourly_demand(light_yellow(spark, base)))
 
 
 def daily_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean trips per calendar pickup date (the scatter plot's data); no gap filling."""
     return demand.daily_demand(light_yellow(spark, base))
 
 
 def zone_hour_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per (pickup zone, hour of day) over every yellow trip, nulls as their own groups."""
     return demand.zone_hour_demand(tables.yellow_trips(spark, base))
 
 
 def top_zone_hours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 busiest (pickup zone, hour) cells over every yellow trip, ranked."""
     return demand.top_zone_hours(demand.zone_hour_demand(tables.yellow_trips(spark, base)), k=20)
 
 
 def location_hour_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean trips per (location, hour): the long form behind the heatmap."""
     return demand.location_hour_demand(light_yellow(spark, base))
 
 
 def hourly_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each pickup hour's percentage of light-clean trips (the pie chart's data)."""
     return demand.hourly_share(demand.hourly_demand(light_yellow(spark, base)))
 
 
 def location_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean trips per non-null pickup location, summed over all hours."""
     return demand.location_totals(light_yellow(spark, base))
 
 
 def top_locations(spark: SparkSession, base: str) -> DataFrame:
+    """The 40 pickup locations with the most light-clean trips, ranked."""
     return demand.top_locations(demand.location_totals(light_yellow(spark, base)), k=40)
 
 
 def demand_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean trip counts with a row per location and a column per hour of day."""
     return heatmap.demand_matrix_from_trips(light_yellow(spark, base))
 
 
@@ -73,37 +82,45 @@ def demand_heatmap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def yearly_demand_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship heatmap computed separately within each year folder."""
     light = light_yellow(spark, base).withColumn("year", paths.folder_year("source_path"))
     return heatmap.demand_heatmap_by(light, "year", k=40)
 
 
 def weekday_hour_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Strictly clean trips per (weekday, hour) of pickup."""
     return demand.weekday_hour_demand(strict_yellow_features(spark, base), pickup="pickup_ts")
 
 
 def top_od_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 busiest pickup-to-drop-off zone pairs of light-clean trips, with mean distance."""
     return demand.top_od_pairs(light_yellow(spark, base), k=50)
 
 
 def duration_stats_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Duration and distance statistics of strictly clean trips per pickup hour."""
     return demand.duration_stats_by_hour(strict_yellow_features(spark, base))
 
 
 def average_hourly_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Mean light-clean pickups per hour of day per observed day; always 24 rows."""
     return demand.average_hourly_demand(light_yellow(spark, base))
 
 
 def borough_hour_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean pickups per (borough, hour) through the zone lookup."""
     return zones.borough_hour_demand(light_yellow(spark, base), tables.taxi_zones(spark, base))
 
 
 def top_locations_named(spark: SparkSession, base: str) -> DataFrame:
+    """The 40 busiest pickup zones with trimmed zone and borough names, for labelling the heatmap."""
     top = demand.top_locations(demand.location_totals(light_yellow(spark, base)), k=40)
     return zones.name_locations(top, tables.taxi_zones(spark, base)).select(
         "rank", "location", "total_trips", "zone_name", "borough")
 
 
 def airport_pickup_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per year folder, the share of light-clean pickups that start in airport zones."""
     light = light_yellow(spark, base).withColumn("year", paths.folder_year("source_path"))
     return zones.airport_pickup_share(light, tables.taxi_zones(spark, base))
 
@@ -119,16 +136,19 @@ def _yellow_green(spark: SparkSession, base: str, light: bool) -> DataFrame:
 
 
 def monthly_demand_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean trips and fares per calendar month of pickup for yellow and green taxis."""
     trips = _yellow_green(spark, base, light=True)
     return (trips.groupBy("dataset", times.month_start("pickup_ts").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("fare_amount").alias("total_fare")))
 
 
 def yellow_green_zone_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per pickup zone, yellow and green trip counts and the green share."""
     return zones.fleet_zone_share(_yellow_green(spark, base, light=False))
 
 
 def cross_era_hourly_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Pickups per (year folder, hour) across legacy and modern yellow trips, times unified."""
     parts = [lake.canonical_trips(tables.legacy_trips(spark, base), "yellow"),
              lake.canonical_trips(tables.yellow_trips(spark, base), "yellow")]
     trips = lake.union_canonical(parts)

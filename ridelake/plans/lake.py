@@ -52,10 +52,12 @@ def scan_month(spark: SparkSession, base: str, year: int = 2024, month: int = 1)
 
 
 def select_demand_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Yellow trips projected to the six demand columns; a missing column is an error naming it."""
     return features.select_demand_columns(tables.yellow_trips(spark, base))
 
 
 def select_available(spark: SparkSession, base: str) -> DataFrame:
+    """Those canonical trip columns the legacy table has (case-insensitive), in canonical order and spelling."""
     return features.select_available(tables.legacy_trips(spark, base))
 
 
@@ -68,6 +70,7 @@ PREVIEW_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationI
 
 
 def preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """A handful of yellow trip rows for a quick look; which rows is not defined."""
     return features.preview(tables.yellow_trips(spark, base).select(*PREVIEW_COLUMNS), n)
 
 
@@ -76,6 +79,7 @@ REBALANCE_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocatio
 
 
 def rebalance(spark: SparkSession, base: str, n: int = 40) -> DataFrame:
+    """Yellow trips redistributed into n partitions; the rows themselves are unchanged."""
     return features.rebalance(tables.yellow_trips(spark, base).select(*REBALANCE_COLUMNS), n)
 
 
@@ -87,6 +91,7 @@ def build_trip_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def yearly_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Trip rows per dataset and year folder across the whole lake."""
     cols = ("dataset", "source_path")
     parts = [lake.canonical_trips(tables.yellow_trips(spark, base), "yellow", cols),
              lake.canonical_trips(tables.green_trips(spark, base), "green", cols),
@@ -95,6 +100,7 @@ def yearly_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_row_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per yellow or green source file: rows, pickup time range and rows without a pickup."""
     cols = ("dataset", "source_path", "pickup_ts")
     parts = [lake.canonical_trips(tables.yellow_trips(spark, base), "yellow", cols),
              lake.canonical_trips(tables.green_trips(spark, base), "green", cols)]
@@ -112,67 +118,83 @@ def _yellow_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_year_files(spark: SparkSession, base: str) -> DataFrame:
+    """Non-empty Parquet data files directly inside each yellow year folder."""
     return schema_audit.list_year_files(_listing(spark, base), "yellow")
 
 
 def first_file_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each yellow year's first data file by name: the sample the schema audit reads."""
     return schema_audit.first_file_per_year(schema_audit.list_year_files(_listing(spark, base), "yellow"))
 
 
 def lake_file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Data files per dataset and year folder, with the first file name as example."""
     return schema_audit.file_inventory(_listing(spark, base))
 
 
 def resolve_pickup_column(spark: SparkSession, base: str) -> DataFrame:
+    """For each data file, the pickup-time column a reader should use and its footer type."""
     return schema_audit.resolve_pickup_column(_listing(spark, base))
 
 
 def schema_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """One row per footer column of each yellow year's sampled file."""
     return _yellow_catalog(spark, base).select("year", "file_name", "ordinal", "column_name", "data_type")
 
 
 def column_presence(spark: SparkSession, base: str) -> DataFrame:
+    """Column x year presence table of the yellow lake, 2011 to 2024."""
     samples = schema_audit.year_samples(_listing(spark, base), "yellow")
     return schema_audit.column_presence(schema_audit.schema_catalog(samples), samples, YEARS)
 
 
 def era_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Years with a sample and distinct column names per schema era."""
     return schema_audit.era_summary(_yellow_catalog(spark, base), DEFAULT_ERAS)
 
 
 def type_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Columns whose type differs between the sampled files of one era."""
     return schema_audit.find_type_conflicts(_yellow_catalog(spark, base), DEFAULT_ERAS)
 
 
 def type_history(spark: SparkSession, base: str) -> DataFrame:
+    """The year-by-year type of every column in each era."""
     return schema_audit.type_history(_yellow_catalog(spark, base), DEFAULT_ERAS)
 
 
 def schema_drift_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per era and column: years present, sorted types and whether they conflict."""
     return schema_audit.type_summary(_yellow_catalog(spark, base), DEFAULT_ERAS)
 
 
 def schema_type_diff(spark: SparkSession, base: str, a: int = 2010, b: int = 2024) -> DataFrame:
+    """Columns two years' samples share by name but type differently."""
     return schema_audit.schema_type_diff(_yellow_catalog(spark, base), a, b)
 
 
 def all_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct column name across the yellow samples of 2011 to 2024."""
     return schema_audit.all_columns(_yellow_catalog(spark, base), YEARS)
 
 
 def columns_only_in(spark: SparkSession, base: str) -> DataFrame:
+    """Column names seen in one era's samples and never in the other's, both ways."""
     return schema_audit.columns_only_in(_yellow_catalog(spark, base), DEFAULT_ERAS)
 
 
 def common_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Column names seen in the samples of both eras."""
     return schema_audit.common_columns(_yellow_catalog(spark, base), DEFAULT_ERAS)
 
 
 def within_year_type_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Type conflicts inside single years, reading every data file's footer."""
     return schema_audit.within_year_type_drift(_listing(spark, base))
 
 
 def case_variant_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Column names spelled in more than one letter case across the lake."""
     return schema_audit.case_variant_columns(_listing(spark, base))
 
 
@@ -181,6 +203,7 @@ LAKE_SPANS = (("yellow", "2009-01", "2024-06"), ("green", "2014-01", "2024-06"))
 
 
 def missing_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months of each dataset's expected span with no non-empty monthly file."""
     return schema_audit.missing_months(_listing(spark, base), LAKE_SPANS)
 
 

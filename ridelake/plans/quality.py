@@ -20,14 +20,17 @@ def dedupe_exact_trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_row_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per source file: rows, distinct rows and exact repeats."""
     return quality.duplicate_row_report(tables.yellow_trips(spark, base))
 
 
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Null and NaN counts for every yellow column."""
     return quality.column_null_profile(tables.yellow_trips(spark, base))
 
 
 def late_rows_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per source file: pickups before and after the month the file is named for."""
     return quality.late_rows_by_file(tables.yellow_trips(spark, base))
 
 
@@ -39,10 +42,12 @@ def unparseable_legacy_times(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legacy_payment_label_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy payment labels normalised for case and spacing, with trip counts and raw spellings."""
     return quality.label_counts(tables.legacy_trips(spark, base), "payment_type")
 
 
 def sample_trips_by_year(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of yellow trips, tagged with the year folder."""
     from ridelake.operators import sketches
 
     yellow = features.with_folder_year(tables.yellow_trips(spark, base))

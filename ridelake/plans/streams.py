@@ -27,30 +27,35 @@ def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
 
 
 def stream_clean_trip_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream yellow trips into a light-clean table partitioned by year; resumes from its checkpoint."""
     output, checkpoint = _dirs(spark, "stream_clean_trip_ingest", base)
     jobs.clean_trip_ingest(spark, table_path(base, "yellow_trips"), output, checkpoint)
     return jobs.read_ingested(spark, output)
 
 
 def stream_hourly_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Keep light-clean pickups per hour current while trips arrive; returns the latest snapshot."""
     output, checkpoint = _dirs(spark, "stream_hourly_demand", base)
     jobs.hourly_demand_stream(spark, table_path(base, "yellow_trips"), output, checkpoint)
     return jobs.read_latest_snapshot(spark, output)
 
 
 def stream_zone_hour_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Keep light-clean pickups per (location, hour) current by upserting changed cells."""
     output, checkpoint = _dirs(spark, "stream_zone_hour_demand", base)
     jobs.zone_hour_demand_stream(spark, table_path(base, "yellow_trips"), output, checkpoint)
     return jobs.read_upserted_cells(spark, output)
 
 
 def stream_daily_demand_watermarked(spark: SparkSession, base: str) -> DataFrame:
+    """Daily pickups from a stream, each day written once after a one-day lateness allowance."""
     output, checkpoint = _dirs(spark, "stream_daily_demand_watermarked", base)
     jobs.daily_demand_watermarked(spark, table_path(base, "yellow_trips"), output, checkpoint)
     return jobs.read_daily(spark, output)
 
 
 def incremental_file_discovery(spark: SparkSession, base: str) -> DataFrame:
+    """Newly listed lake data files, each handled exactly once across runs."""
     output, checkpoint = _dirs(spark, "incremental_file_discovery", base)
     jobs.file_discovery(spark, table_path(base, "lake_files"), output, checkpoint)
     return jobs.read_discovered(spark, output)

@@ -27,22 +27,27 @@ def read_table(spark: SparkSession, base: str, name: str, schema: str | None = N
 
 
 def yellow_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Modern-era yellow trips (2015 on) with their declared schema."""
     return read_table(spark, base, "yellow_trips")
 
 
 def green_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Green (street-hail) trips with their declared schema."""
     return read_table(spark, base, "green_trips")
 
 
 def legacy_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Older-era yellow trips with text times, with their declared schema."""
     return read_table(spark, base, "legacy_trips")
 
 
 def lake_files(spark: SparkSession, base: str) -> DataFrame:
+    """The lake listing: one row per stored object with its footer schema."""
     return read_table(spark, base, "lake_files")
 
 
 def taxi_zones(spark: SparkSession, base: str) -> DataFrame:
+    """The zone lookup: id, borough, zone name and service zone."""
     return read_table(spark, base, "taxi_zones")
 
 

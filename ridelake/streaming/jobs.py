@@ -137,6 +137,7 @@ def daily_demand_watermarked(spark: SparkSession, source: str, output: str, chec
 
 
 def read_daily(spark: SparkSession, output: str) -> DataFrame:
+    """The daily counts written by ``daily_demand_watermarked``."""
     return spark.read.schema("pickup_date date, trip_count bigint").parquet(output)
 
 
@@ -157,4 +158,5 @@ def file_discovery(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def read_discovered(spark: SparkSession, output: str) -> DataFrame:
+    """The files recorded by ``file_discovery``."""
     return spark.read.schema("path string, dataset string, year int, column_count int").parquet(output)
