@@ -22,9 +22,23 @@ def data_file_pattern(lake_root: str = DEFAULT_LAKE_ROOT) -> str:
     return rf"^{lake_root}/([^/]+)/(\d{{4}})/([^/]+\.parquet)$"
 
 
+def _all_digits(text: Column, length: int) -> Column:
+    return (F.length(text) == F.lit(length)) & (F.translate(text, "0123456789", "") == F.lit(""))
+
+
 def folder_year(path, lake_root: str = DEFAULT_LAKE_ROOT) -> Column:
-    """Integer year folder of ``<root>/<dataset>/<YYYY>/...``; null otherwise."""
-    return F.regexp_extract(_col(path), rf"^{lake_root}/[^/]+/(\d{{4}})/", 1).try_cast("int")
+    """Integer year folder of ``<root>/<dataset>/<YYYY>/...``; null otherwise.
+
+    Evaluated on every trip row, so it uses plain string operations rather
+    than a regular expression.
+    """
+    p = _col(path)
+    rest = F.substr(p, F.lit(len(lake_root) + 2))
+    dataset = F.split_part(rest, F.lit("/"), F.lit(1))
+    year = F.split_part(rest, F.lit("/"), F.lit(2))
+    ok = (p.startswith(lake_root + "/") & (dataset != F.lit("")) & _all_digits(year, 4)
+          & (F.length(rest) > F.length(dataset) + F.length(year) + F.lit(1)))
+    return F.when(ok, year.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def folder_dataset(path, lake_root: str = DEFAULT_LAKE_ROOT) -> Column:
@@ -37,14 +51,31 @@ def file_name(path) -> Column:
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)
 
 
+def _named_parts(path):
+    """Year and month text of a name ending in ``_YYYY-MM.parquet``, and whether it does.
+
+    Fixed offsets from the end of the name, no regular expression: this runs
+    on every trip row when writing monthly partitions.
+    """
+    p = _col(path)
+    tail = F.substring(p, -16, 16)
+    year = F.substring(tail, 2, 4)
+    month = F.substring(tail, 7, 2)
+    ok = (tail.endswith(".parquet") & (F.substring(tail, 1, 1) == F.lit("_"))
+          & (F.substring(tail, 6, 1) == F.lit("-")) & _all_digits(year, 4) & _all_digits(month, 2))
+    return year, month, ok
+
+
 def named_month(path) -> Column:
     """Month number of a ``..._YYYY-MM.parquet`` file name; null otherwise."""
-    return F.regexp_extract(_col(path), r"_(\d{4})-(\d{2})\.parquet$", 2).try_cast("int")
+    _, month, ok = _named_parts(path)
+    return F.when(ok, month.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def named_year(path) -> Column:
     """Year of a ``..._YYYY-MM.parquet`` file name; null otherwise."""
-    return F.regexp_extract(_col(path), r"_(\d{4})-(\d{2})\.parquet$", 1).try_cast("int")
+    year, _, ok = _named_parts(path)
+    return F.when(ok, year.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def year_folder_bounds(dataset: str, first: int, last: int,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ridelake.functions import paths, times
 
 TEXTS = [
@@ -66,3 +68,36 @@ def test_folder_year_and_named_month(spark):
     rows = df.select(paths.folder_year("p").alias("y"), paths.named_month("p").alias("m")).collect()
     assert (rows[0].y, rows[0].m) == (2019, 4)
     assert (rows[1].y, rows[1].m) == (None, None)
+
+
+ODD_PATHS = [
+    "lake/yellow/2019/yellow_tripdata_2019-04.parquet",
+    "lake/green/2014/green_tripdata_2014-12.parquet",
+    "lake/yellow/2013/yellow_tripdata_2013-08 (1).parquet",
+    "lake/yellow/2017/backup/yellow_tripdata_2017-01.parquet",
+    "lake/yellow/2020/yellow_tripdata_2020-13.parquet",
+    "lake/yellow/20190/x.parquet",
+    "lake/yellow/201/x.parquet",
+    "lake/yellow/2019",
+    "lake/yellow/2019/",
+    "lake//2019/x.parquet",
+    "lakes/yellow/2019/x.parquet",
+    "other/yellow/2019/x.parquet",
+    "lake/yellow/+201/x.parquet",
+    "yellow_tripdata_2019-4.parquet",
+    "lake/yellow/2019/yellow_tripdata_2019-04.parquet.part",
+    "",
+    None,
+]
+
+
+def test_path_parsing_matches_the_regular_expressions(spark):
+    df = spark.createDataFrame([(p,) for p in ODD_PATHS], "p string")
+    regex_year = F.regexp_extract("p", r"^lake/[^/]+/(\d{4})/", 1).try_cast("int")
+    regex_named = r"_(\d{4})-(\d{2})\.parquet$"
+    rows = df.select("p", paths.folder_year("p").alias("y"), regex_year.alias("ry"),
+                     paths.named_year("p").alias("ny"), paths.named_month("p").alias("nm"),
+                     F.regexp_extract("p", regex_named, 1).try_cast("int").alias("rny"),
+                     F.regexp_extract("p", regex_named, 2).try_cast("int").alias("rnm")).collect()
+    for r in rows:
+        assert (r.y, r.ny, r.nm) == (r.ry, r.rny, r.rnm), r.p
