@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # space or 'T', time of day, and an optional fraction of a second.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
+# The same shape with every digit written as 9, for the two separators.
+_TIME_SHAPES = ("9999-99-99 99:99:99", "9999-99-99T99:99:99")
+_DIGITS = "0123456789"
+
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -30,8 +34,21 @@ def parse_time_text(c) -> Column:
     Fractions beyond microseconds are cut off.
     """
     text = F.trim(_col(c))
-    return F.when(text.rlike(TIME_TEXT_PATTERN),
-                  F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(has_time_shape(text), F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+
+
+def has_time_shape(text) -> Column:
+    """Whether trimmed text has the shape of ``TIME_TEXT_PATTERN``.
+
+    Checked with a digit-mapping ``translate`` and fixed positions rather
+    than a regular expression, as it runs on every legacy trip row.
+    """
+    t = _col(text)
+    head = F.translate(F.substring(t, 1, 19), _DIGITS, "9" * 10)
+    fraction = F.substr(t, F.lit(21))
+    has_fraction = ((F.substring(t, 20, 1) == F.lit(".")) & (F.length(t) > 20)
+                    & (F.translate(fraction, _DIGITS, "") == F.lit("")))
+    return head.isin(*_TIME_SHAPES) & ((F.length(t) == 19) | has_fraction)
 
 
 def as_wall_clock(c, data_type: str) -> Column:

@@ -101,3 +101,13 @@ def test_path_parsing_matches_the_regular_expressions(spark):
                      F.regexp_extract("p", regex_named, 2).try_cast("int").alias("rnm")).collect()
     for r in rows:
         assert (r.y, r.ny, r.nm) == (r.ry, r.rny, r.rnm), r.p
+
+
+def test_time_shape_matches_the_pattern(spark):
+    texts = [t for t, _ in TEXTS] + ["2013-05-19 20:39:34.", "2013-05-19 20:39:34.12a", "2013-05-19 20:39:34x",
+                                     "2013-05-19X20:39:34", "٢013-05-19 20:39:34", "2013-05-19 20:39:345"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", times.has_time_shape(F.trim("t")).alias("a"),
+                     F.trim("t").rlike(times.TIME_TEXT_PATTERN).alias("b")).collect()
+    for r in rows:
+        assert bool(r.a) == bool(r.b), repr(r.t)
