@@ -76,12 +76,11 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float =
     summaries = misra_gries_summaries(df, key, counters)
     merged = (summaries.filter(F.col("key").isNotNull())
               .groupBy("key").agg(F.sum("cnt").alias("est")))
-    # The row count is a global aggregate with no columns to read (Parquet
-    # answers it from footers): one row, joined to every candidate.
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
-    threshold = F.lit(support - error) * F.col("__n")
-    return (merged.join(F.broadcast(total), how="cross")
-            .filter(F.col("est") >= threshold)
+    # The row count is a scalar subquery with no columns to read (Parquet
+    # answers it from footers), compared with every candidate's estimate.
+    total = df.agg(F.count(F.lit(1))).scalar()
+    threshold = F.lit(support - error) * total
+    return (merged.filter(F.col("est") >= threshold)
             .select(F.col("key").alias(key), F.col("est").alias(name)))
 
 
