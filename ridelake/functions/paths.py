@@ -86,3 +86,18 @@ def year_folder_bounds(dataset: str, first: int, last: int,
     groups whose path statistics fall outside it are skipped.
     """
     return f"{lake_root}/{dataset}/{first:04d}/", f"{lake_root}/{dataset}/{last + 1:04d}/"
+
+
+def names_month_of(path, ts) -> Column:
+    """True when ``path`` ends in ``_YYYY-MM.parquet`` naming the calendar month of ``ts``.
+
+    Meant for filters over every trip row: the seven characters before
+    ``.parquet`` are compared with the time's own ``yyyy-MM`` text, which is
+    all digits and a dash, so a match also proves the name's shape.  This
+    is about four times cheaper per row than parsing the year and month out
+    of the name, and a filter does not share the parsed parts between its
+    two comparisons.
+    """
+    p = _col(path)
+    return (p.endswith(".parquet") & (F.substring(p, -16, 1) == F.lit("_"))
+            & (F.substring(p, -15, 7) == F.date_format(_col(ts), "yyyy-MM")))

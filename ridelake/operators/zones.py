@@ -60,3 +60,32 @@ def fleet_zone_share(trips: DataFrame, fleet: str = "dataset", first: str = "yel
                      F.count_if(F.col(fleet) == F.lit(second)).alias(f"{second}_trips_n")))
     total = F.col(f"{first}_trips_n") + F.col(f"{second}_trips_n")
     return per_zone.withColumn(f"{second}_share", F.col(f"{second}_trips_n") / total)
+
+
+def trip_speed_profile(trips: DataFrame, zones: DataFrame, pickup: str = "pickup_ts",
+                       duration: str = "trip_duration_min", distance: str = "trip_distance",
+                       max_mph: float = 80.0) -> DataFrame:
+    """Average speed and implausibly fast trips per (borough of the pickup zone, hour of pickup).
+
+    Meant for trips whose duration is positive (strict cleaning).  A NaN
+    distance has no speed, so such trips are left out.  The average speed is
+    total miles over total hours, which weighs every trip by its duration; a
+    trip is implausible when its own speed exceeds ``max_mph``, the mark of a
+    faulty meter.  Trips are summed per (zone, hour) before the zone lookup,
+    so the join sees one row per cell.
+    """
+    miles = F.col(distance)
+    hours = F.col(duration) / F.lit(60.0)
+    cells = (trips.filter(~F.isnan(miles))
+             .groupBy("PULocationID", times.pickup_hour(pickup).alias("pickup_hour"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(miles).alias("miles"), F.sum(hours).alias("hours"),
+                  F.count_if(miles / hours > F.lit(max_mph)).alias("fast")))
+    lookup = zones.select(F.col("location_id").alias("PULocationID"), _strip("borough").alias("borough"))
+    per_borough = (cells.join(lookup, "PULocationID", "left")
+                   .groupBy("borough", "pickup_hour")
+                   .agg(F.sum("n").alias("trips"), F.sum("miles").alias("total_miles"),
+                        F.sum("hours").alias("total_hours"), F.sum("fast").alias("implausible_trips")))
+    return per_borough.select(
+        "borough", "pickup_hour", "trips", "total_miles", "total_hours",
+        (F.col("total_miles") / F.col("total_hours")).alias("mean_speed_mph"), "implausible_trips",
+        (F.col("implausible_trips") / F.col("trips")).alias("implausible_share"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import paths, times
-from ridelake.operators import cleaning, demand, heatmap, lake, zones
+from ridelake.operators import anomalies, cleaning, demand, heatmap, lake, models, zones
 from ridelake.plans.common import (
     DURATION_SQL,
     LIGHT_SQL,
@@ -156,6 +156,22 @@ def cross_era_hourly_demand(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
 
+def zone_hour_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Zone-hours of light-clean yellow pickups far from the same weekday-hour of the last four weeks.
+
+    Rows whose pickup lies outside the month their file is named for are left
+    out, so a stray timestamp years away neither opens nor stretches the span
+    that is scored.
+    """
+    trips = models.in_named_month(light_yellow(spark, base))
+    return anomalies.zone_hour_anomalies(trips, weeks=4, threshold=3.0, min_change=5.0)
+
+
+def trip_speed_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean speed and share of implausibly fast trips per borough and pickup hour, over strictly clean trips."""
+    return zones.trip_speed_profile(strict_yellow_features(spark, base), tables.taxi_zones(spark, base))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _P = "tpep_pickup_datetime"
@@ -280,3 +296,51 @@ CROSS_ERA_HOURLY_DEMAND_SQL = f"""SELECT year, {hour_sql("ts")} AS pickup_hour,
 FROM (SELECT {folder_year_sql()} AS year, {parse_time_sql("pickup_datetime")} AS ts FROM legacy_trips
       UNION ALL SELECT {folder_year_sql()}, tpep_pickup_datetime FROM yellow_trips)
 GROUP BY 1, 2"""
+
+_NAMED = "'_([0-9]{4})-([0-9]{2})[.]parquet$'"
+
+def zone_hour_anomalies_sql(weeks: int = 4, threshold: float = 3.0, min_change: float = 5.0) -> str:
+    """DuckDB SQL for ``zone_hour_anomalies`` with the given parameters.
+
+    Every count is compared with the same weekday-hours before it, looked up
+    backwards; hours with no trips of their own come from the weeks after a
+    counted hour.
+    """
+    w = float(weeks)
+    m = f"(CAST(hs AS DOUBLE) / {w})"
+    return f"""WITH r AS (
+  SELECT PULocationID AS zone, date_trunc('hour', {_P}) AS slot FROM yellow_trips
+  WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL AND {_P} IS NOT NULL
+    AND year({_P}) = TRY_CAST(regexp_extract(source_path, {_NAMED}, 1) AS BIGINT)
+    AND month({_P}) = TRY_CAST(regexp_extract(source_path, {_NAMED}, 2) AS BIGINT)),
+c AS (SELECT zone, slot, COUNT(*) AS n FROM r GROUP BY 1, 2),
+b AS (SELECT min(slot) + to_days({7 * weeks}) AS lo, max(slot) AS hi FROM c),
+w AS (SELECT range AS k FROM range(1, {weeks + 1})),
+cand AS (SELECT zone, slot FROM c UNION SELECT c.zone, c.slot + to_days(CAST(7 * w.k AS INTEGER)) FROM c CROSS JOIN w),
+hist AS (
+  SELECT cand.zone, cand.slot, SUM(COALESCE(h.n, 0)) AS hs, SUM(COALESCE(h.n, 0) * COALESCE(h.n, 0)) AS hs2
+  FROM cand CROSS JOIN w LEFT JOIN c h ON h.zone = cand.zone AND h.slot = cand.slot - to_days(CAST(7 * w.k AS INTEGER))
+  GROUP BY 1, 2),
+s AS (
+  SELECT hist.zone, hist.slot, COALESCE(c.n, 0) AS trip_count, {m} AS m,
+    sqrt(greatest(CAST(hs2 AS DOUBLE) / {w} - {m} * {m}, 0.0)) AS sd
+  FROM hist LEFT JOIN c ON c.zone = hist.zone AND c.slot = hist.slot, b
+  WHERE hist.slot >= b.lo AND hist.slot <= b.hi),
+z AS (SELECT *, trip_count - m AS change, (trip_count - m) / greatest(sd, sqrt(m), 1.0) AS z_score FROM s)
+SELECT zone AS PULocationID, slot AS pickup_hour_start, CAST(dayofweek(slot) + 1 AS INTEGER) AS pickup_dow,
+  {hour_sql("slot")} AS pickup_hour, trip_count, m AS baseline_mean, sd AS baseline_std, z_score,
+  CASE WHEN change > 0 THEN 'spike' ELSE 'drop' END AS kind
+FROM z WHERE abs(z_score) >= {float(threshold)} AND abs(change) >= {float(min_change)}"""
+
+
+ZONE_HOUR_ANOMALIES_SQL = zone_hour_anomalies_sql()
+
+TRIP_SPEED_PROFILE_SQL = f"""WITH t AS (
+  SELECT PULocationID, {_HOUR} AS pickup_hour, trip_distance AS miles, {DURATION_SQL} / 60.0 AS hours
+  FROM yellow_trips WHERE {STRICT_SQL} AND NOT {nan_sql("trip_distance")}),
+cells AS (SELECT PULocationID, pickup_hour, COUNT(*) AS n, SUM(miles) AS miles, SUM(hours) AS hours,
+  COUNT(*) FILTER (WHERE miles / hours > 80.0) AS fast FROM t GROUP BY 1, 2)
+SELECT regexp_replace(z.borough, '^\\s+|\\s+$', '', 'g') AS borough, pickup_hour, SUM(n) AS trips,
+  SUM(miles) AS total_miles, SUM(hours) AS total_hours, SUM(miles) / SUM(hours) AS mean_speed_mph,
+  SUM(fast) AS implausible_trips, SUM(fast) / SUM(n) AS implausible_share
+FROM cells LEFT JOIN taxi_zones z ON z.location_id = cells.PULocationID GROUP BY 1, 2"""

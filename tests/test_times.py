@@ -111,3 +111,21 @@ def test_time_shape_matches_the_pattern(spark):
                      F.trim("t").rlike(times.TIME_TEXT_PATTERN).alias("b")).collect()
     for r in rows:
         assert bool(r.a) == bool(r.b), repr(r.t)
+
+
+def test_named_month_test_matches_the_regular_expression(spark):
+    stamps = [dt.datetime(2019, 4, 1, 0, 0), dt.datetime(2019, 4, 30, 23, 59, 59), dt.datetime(2019, 5, 1),
+              dt.datetime(2009, 1, 15), dt.datetime(999, 4, 2), None]
+    rows = [(p, t) for p in ODD_PATHS + ["lake/yellow/2019/yellow_tripdata_2019-04.parquet",
+                                         "yellow_tripdata_2019-13.parquet", "x_2019-04.parquet"]
+            for t in stamps]
+    df = spark.createDataFrame(rows, "p string, t timestamp_ntz")
+    regex_named = r"_(\d{4})-(\d{2})\.parquet$"
+    ry = F.regexp_extract("p", regex_named, 1).try_cast("int")
+    rm = F.regexp_extract("p", regex_named, 2).try_cast("int")
+    expected = F.coalesce((F.year("t") == ry) & (F.month("t") == rm), F.lit(False))
+    got = F.coalesce(paths.names_month_of("p", "t"), F.lit(False))
+    out = df.select("p", "t", got.alias("got"), expected.alias("want")).collect()
+    assert any(r.got for r in out)
+    for r in out:
+        assert r.got == r.want, (r.p, r.t)
