@@ -29,18 +29,34 @@ def _all_digits(text: Column, length: int) -> Column:
 def folder_year(path, lake_root: str = DEFAULT_LAKE_ROOT) -> Column:
     """Integer year folder of ``<root>/<dataset>/<YYYY>/...``; null otherwise.
 
-    Evaluated on every trip row, so it uses plain string operations rather
-    than a regular expression.
+    Evaluated on every trip row, so it finds the slash after the dataset
+    once and reads the year at fixed offsets from it, with no regular
+    expression and no splitting of the path.
     """
     p = _col(path)
-    rest = F.substr(p, F.lit(len(lake_root) + 2))
-    dataset = F.split_part(rest, F.lit("/"), F.lit(1))
-    year = F.split_part(rest, F.lit("/"), F.lit(2))
-    ok = (p.startswith(lake_root + "/") & (dataset != F.lit("")) & _all_digits(year, 4)
-          & (F.length(rest) > F.length(dataset) + F.length(year) + F.lit(1)))
+    start = len(lake_root) + 2
+    slash = F.locate("/", p, start)
+    year = F.substr(p, slash + F.lit(1), F.lit(4))
+    ok = (p.startswith(lake_root + "/") & (slash > F.lit(start))
+          & (F.substr(p, slash + F.lit(5), F.lit(1)) == F.lit("/")) & _all_digits(year, 4))
     return F.when(ok, year.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
+def in_year_folder_range(path, dataset: str, first: int, last: int,
+                         lake_root: str = DEFAULT_LAKE_ROOT) -> Column:
+    """True for paths inside year folders ``first..last`` of ``dataset``.
+
+    The same test as ``folder_year(path).between(first, last)`` on that
+    dataset's paths, written as a prefix and a set lookup of the
+    ``YYYY/`` text after it: a filter evaluates it on every row and does
+    not share parts between comparisons.
+    """
+    p = _col(path)
+    prefix = f"{lake_root}/{dataset}/"
+    folders = [f"{y:04d}/" for y in range(first, last + 1)]
+    return p.startswith(prefix) & F.substr(p, F.lit(len(prefix) + 1), F.lit(5)).isin(*folders)
+
+
 def folder_dataset(path, lake_root: str = DEFAULT_LAKE_ROOT) -> Column:
     """Dataset folder of ``<root>/<dataset>/...``."""
     return F.nullif(F.regexp_extract(_col(path), rf"^{lake_root}/([^/]+)/", 1), F.lit(""))

@@ -68,8 +68,8 @@ def in_year_folders(df: DataFrame, dataset: str, first: int, last: int,
     result right for any path.
     """
     lo, hi = paths.year_folder_bounds(dataset, first, last)
-    year = paths.folder_year(path)
-    return df.filter((F.col(path) >= F.lit(lo)) & (F.col(path) < F.lit(hi)) & year.between(first, last))
+    exact = paths.in_year_folder_range(path, dataset, first, last)
+    return df.filter((F.col(path) >= F.lit(lo)) & (F.col(path) < F.lit(hi)) & exact)
 
 
 def in_file(df: DataFrame, file_path: str, path: str = "source_path") -> DataFrame:

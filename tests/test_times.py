@@ -129,3 +129,17 @@ def test_named_month_test_matches_the_regular_expression(spark):
     assert any(r.got for r in out)
     for r in out:
         assert r.got == r.want, (r.p, r.t)
+
+
+def test_year_folder_range_matches_folder_year(spark):
+    extra = ["lake/yellow/2011/a.parquet", "lake/yellow/2024/b.parquet", "lake/yellow/2010/c.parquet",
+             "lake/yellow/2025/d.parquet", "lake/green/2015/e.parquet", "lake/yellow/2015", "lake/yellow/2015/",
+             "lake/yellowx/2015/f.parquet", "lake/yellow/20151/g.parquet"]
+    df = spark.createDataFrame([(p,) for p in ODD_PATHS + extra], "p string")
+    want = F.coalesce(F.col("p").startswith("lake/yellow/") & paths.folder_year("p").between(2011, 2024),
+                      F.lit(False))
+    got = F.coalesce(paths.in_year_folder_range("p", "yellow", 2011, 2024), F.lit(False))
+    rows = df.select("p", got.alias("got"), want.alias("want")).collect()
+    assert any(r.got for r in rows)
+    for r in rows:
+        assert r.got == r.want, r.p
