@@ -48,3 +48,23 @@ def test_year_folder_range_reaches_the_scan(spark, sf001):
     text = formatted(lake.scan_years(spark, sf001))
     assert "GreaterThanOrEqual(source_path,lake/yellow/2011/)" in text
     assert "LessThan(source_path,lake/yellow/2025/)" in text
+
+
+def test_anomalies_read_the_checkpointed_counts_not_the_trips(spark, sf001):
+    # The hourly counts are checkpointed when the job is built; the scoring
+    # plan and its span subquery read those counts, never the trip table.
+    text = formatted(demand.zone_hour_anomalies(spark, sf001))
+    assert "yellow_trips" not in text
+    assert "Subquery" in text
+    assert "Window" not in text and "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_speed_profile_joins_zones_after_aggregating(spark, sf001):
+    text = formatted(demand.trip_speed_profile(spark, sf001))
+    read = [line for line in text.splitlines() if "ReadSchema" in line and "tpep_pickup_datetime" in line]
+    assert read and "fare_amount" not in read[0] and "source_path" not in read[0]
+    tree = text.splitlines()
+    join = next(i for i, line in enumerate(tree) if "HashJoin" in line)
+    # The trip side of the join is already a final aggregate: one row per (zone, hour).
+    assert "HashAggregate" in tree[join + 1]
+    assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
