@@ -39,6 +39,26 @@ def approx_distinct_by(df: DataFrame, by: str, value: str, rsd: float = 0.01,
             .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(value, rsd).alias(name)))
 
 
+def distinct_integers_by(df: DataFrame, by: str, value: str, name: str = "distinct_count") -> DataFrame:
+    """Exact rows and exact distinct count of non-null integer ``value`` per non-null group.
+
+    Values are split into buckets of 32768 and each (group, bucket) keeps a
+    fixed 4 KB bitmap (Spark's ``bitmap_construct_agg``), merged map-side
+    before the shuffle.  The state per group is bounded by the value range,
+    not by the rows: for zone ids every group has one bucket, a third of the
+    partial state of a HyperLogLog sketch at 1% error, and the count is
+    exact.  For values that are not small integers use ``approx_distinct_by``.
+    """
+    v = F.col(value)
+    buckets = (df.filter(F.col(by).isNotNull())
+               .groupBy(by, F.bitmap_bucket_number(v).alias("__bucket"))
+               .agg(F.count(F.lit(1)).alias("__rows"),
+                    F.bitmap_construct_agg(F.bitmap_bit_position(v)).alias("__bitmap")))
+    return (buckets.groupBy(by)
+            .agg(F.sum("__rows").alias("trips"),
+                 F.coalesce(F.sum(F.bitmap_count("__bitmap")), F.lit(0)).cast("bigint").alias(name)))
+
+
 def misra_gries_summaries(df: DataFrame, key: str, counters: int) -> DataFrame:
     """One Misra-Gries summary of ``key`` per partition.
 
