@@ -88,27 +88,65 @@ def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
 
 
 def zone_hour_demand_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            snapshot_every: int = 20):
     """Running light-clean trips per (location, hour); each batch upserts only the cells it changed.
 
     The result table is a log of changed cells keyed by batch id; a cell's
-    current count is its entry from the newest batch (merge on read).
+    current count is its newest entry (merge on read).  Every
+    ``snapshot_every`` batches the writer also stores the merged current
+    cells as a snapshot, so a reader merges the newest snapshot with at
+    most ``snapshot_every`` later batches however long the stream has run.
+    Nothing is deleted: a replayed batch rewrites its own delta and
+    snapshot, built only from snapshots older than itself.
     """
     trips = cleaning.clean_light(stream_table(spark, source, YELLOW_SCHEMA, max_files_per_trigger))
     cells = (trips.groupBy(F.col("PULocationID").alias("location"),
                            times.pickup_hour("tpep_pickup_datetime").alias("hour"))
              .agg(F.count(F.lit(1)).alias("trip_count")))
     _start_table(spark, output, CELL_SCHEMA)
+    _start_table(spark, snapshot_path(output), CELL_SCHEMA)
     writer = (cells.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_snapshot_writer(output)))
+              .foreachBatch(_upsert_writer(output, snapshot_every)))
     return _run(writer, available_now)
 
 
+def snapshot_path(output: str) -> str:
+    """Where the snapshots of an upserted cell table are kept, beside the table."""
+    return output.rstrip("/") + "_snapshots"
+
+
+def _upsert_writer(output: str, snapshot_every: int):
+    write_delta = _snapshot_writer(output)
+    write_snapshot = _snapshot_writer(snapshot_path(output))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_delta(batch, batch_id)
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            write_snapshot(_merged_cells(batch.sparkSession, output, upto=batch_id), batch_id)
+    return write
+
+
+def _merged_cells(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """Newest snapshot (older than ``upto``) merged with the deltas after it, up to ``upto``."""
+    schema = CELL_SCHEMA + ", batch_id bigint"
+    deltas = spark.read.schema(schema).parquet(output)
+    snapshots = spark.read.schema(schema).parquet(snapshot_path(output))
+    if upto is not None:
+        deltas = deltas.filter(F.col("batch_id") <= F.lit(upto))
+        snapshots = snapshots.filter(F.col("batch_id") < F.lit(upto))
+    # The newest snapshot's id is a scalar subquery over the snapshot
+    # partitions; null while no snapshot exists.
+    base = snapshots.agg(F.max("batch_id")).scalar()
+    newest = snapshots.filter(F.col("batch_id") == base)
+    later = deltas.filter(base.isNull() | (F.col("batch_id") > base))
+    return (newest.unionByName(later).groupBy("location", "hour")
+            .agg(F.max_by("trip_count", "batch_id").alias("trip_count")))
+
+
 def read_upserted_cells(spark: SparkSession, output: str) -> DataFrame:
     """Current value of every cell in the table written by ``zone_hour_demand_stream``."""
-    table = spark.read.schema(CELL_SCHEMA + ", batch_id bigint").parquet(output)
-    return (table.groupBy("location", "hour")
-            .agg(F.max_by("trip_count", "batch_id").alias("trip_count")))
+    return _merged_cells(spark, output)
 
 
 def daily_demand_watermarked(spark: SparkSession, source: str, output: str, checkpoint: str,

@@ -87,6 +87,20 @@ def test_zone_hour_upserts_survive_restarts(spark, sf0001, stream_setup):
     assert spark_rows(jobs.read_upserted_cells(spark, out)) == spark_rows(expected)
 
 
+@pytest.mark.parametrize("every", [2, 4])
+def test_zone_hour_snapshots_bound_the_merge(spark, sf0001, stream_setup, every):
+    files, incoming, out, ckpt = stream_setup
+    run_in_rounds(lambda i, o, c: jobs.zone_hour_demand_stream(spark, i, o, c, max_files_per_trigger=1,
+                                                               snapshot_every=every),
+                  files, incoming, out, ckpt)
+    expected = demand.location_hour_demand(cleaning.clean_light(
+        spark.read.schema(YELLOW_SCHEMA).parquet(table_path(sf0001, "yellow_trips"))))
+    assert spark_rows(jobs.read_upserted_cells(spark, out)) == spark_rows(expected)
+    snapshots = {int(name.split("=")[1]) for name in os.listdir(jobs.snapshot_path(out))
+                 if name.startswith("batch_id=")}
+    assert snapshots and all(b % every == every - 1 for b in snapshots)
+
+
 def test_file_discovery_handles_each_file_once(spark, sf0001, scratch_dir):
     staged = os.path.join(scratch_dir, "staged")
     incoming = os.path.join(scratch_dir, "incoming")
