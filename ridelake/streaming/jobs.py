@@ -83,8 +83,10 @@ CELL_SCHEMA = "location bigint, hour int, trip_count bigint"
 def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The newest complete snapshot published by ``hourly_demand_stream``."""
     table = spark.read.schema(HOURLY_SCHEMA + ", batch_id bigint").parquet(output)
-    latest = table.agg(F.max("batch_id").alias("batch_id"))
-    return table.join(latest, "batch_id", "left_semi").drop("batch_id")
+    # The newest batch id is a scalar subquery over partition values, and the
+    # scan keeps only that partition.
+    latest = table.agg(F.max("batch_id")).scalar()
+    return table.filter(F.col("batch_id") == latest).drop("batch_id")
 
 
 def zone_hour_demand_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
