@@ -19,7 +19,8 @@ TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 _TIME_SHAPES = ("9999-99-99 99:99:99", "9999-99-99T99:99:99")
 _DIGITS = "0123456789"
 
-_MICROS_PER_SECOND = 1_000_000
+# The earliest wall-clock time Spark holds; whole seconds are counted from it.
+_ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 
 def _col(c) -> Column:
@@ -69,19 +70,25 @@ def epoch_micros(ts) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
 
 
+def whole_seconds(ts) -> Column:
+    """Whole seconds from 0001-01-01 00:00 to a wall-clock time, zone-free.
+
+    Every time lies after that origin, so counting whole seconds cuts the
+    time down to its second (a floor, also before 1970) with one
+    ``timestamp_diff`` per value.
+    """
+    return F.timestamp_diff("SECOND", F.expr(_ORIGIN), _col(ts))
+
+
 def duration_minutes(start, end) -> Column:
     """(whole seconds of end - whole seconds of start) / 60, as a double.
 
     Each end is cut down to its whole second first, so 00.9 s to 01.1 s is one
     second.  The result may be zero or negative; a null end gives null.
     """
-    micros_start = epoch_micros(start)
-    micros_end = epoch_micros(end)
-    cut_start = micros_start - F.pmod(micros_start, F.lit(_MICROS_PER_SECOND))
-    cut_end = micros_end - F.pmod(micros_end, F.lit(_MICROS_PER_SECOND))
-    # Both operands are exact in double, so one correctly rounded division
-    # equals (whole seconds) / 60.
-    return (cut_end - cut_start).cast("double") / F.lit(60.0 * _MICROS_PER_SECOND)
+    # Each end is read once, which matters inside filters: Spark does not
+    # share subexpressions there, and a rule may test the duration twice.
+    return (whole_seconds(end) - whole_seconds(start)).cast("double") / F.lit(60.0)
 
 
 def pickup_date(ts) -> Column:
