@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 # space or 'T', time of day, and an optional fraction of a second.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
-# The same shape with every digit written as 9, for the two separators.
-_TIME_SHAPES = ("9999-99-99 99:99:99", "9999-99-99T99:99:99")
-_DIGITS = "0123456789"
-
 # The earliest wall-clock time Spark holds; whole seconds are counted from it.
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
@@ -41,15 +37,12 @@ def parse_time_text(c) -> Column:
 def has_time_shape(text) -> Column:
     """Whether trimmed text has the shape of ``TIME_TEXT_PATTERN``.
 
-    Checked with a digit-mapping ``translate`` and fixed positions rather
-    than a regular expression, as it runs on every legacy trip row.
+    One regular-expression match reads the text once.  Spelling the check as
+    fixed-position substrings reads it several times, which a filter pays
+    in full (Spark shares subexpressions only within projections); on the
+    legacy trips the match is faster in filters and projections alike.
     """
-    t = _col(text)
-    head = F.translate(F.substring(t, 1, 19), _DIGITS, "9" * 10)
-    fraction = F.substr(t, F.lit(21))
-    has_fraction = ((F.substring(t, 20, 1) == F.lit(".")) & (F.length(t) > 20)
-                    & (F.translate(fraction, _DIGITS, "") == F.lit("")))
-    return head.isin(*_TIME_SHAPES) & ((F.length(t) == 19) | has_fraction)
+    return _col(text).rlike(TIME_TEXT_PATTERN)
 
 
 def as_wall_clock(c, data_type: str) -> Column:
