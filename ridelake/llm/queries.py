@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import line_dedup, mixing, packing, simhash, toxicity
+from ridelake.llm import language, lattice, line_dedup, mixing, nearest, packing, secret_scan, simhash, toxicity, wrappers
 from ridelake.llm.common import fold, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -59,3 +59,48 @@ def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(read_table(spark, sf_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and the one kept of each group."""
+    found = lattice.near_vectors(read_table(spark, sf_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, with the fold that nothing was learned from marked as held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    learned = language.learn_dictionaries(docs.where(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return language.identify_languages(docs, learned).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document, with a digest of the places that fixed patterns give."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train_ratio(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind):
+        return lambda s: s["kind"] == kind
+
+    counts = [F.size(F.filter("spans", of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 nearest embeddings by Euclidean distance of every one whose id is divisible by 100."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    return nearest.nearest(rows.where("vec_id % 100 = 0"), rows)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    found = wrappers.extract_text(read_table(spark, sf_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

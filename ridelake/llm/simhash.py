@@ -113,7 +113,7 @@ def route(fps: np.ndarray, nodes: list[tuple[int, int, int, int]], reach: int) -
     return np.concatenate(rows), np.concatenate(shards)
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the trees of linked rows; every row points at its root before and after."""
     while True:
         ra, rb = root[a], root[b]
@@ -144,7 +144,7 @@ def close_pairs_forest(fps: np.ndarray, reach: int, leaf: int = 512) -> np.ndarr
         for at in range(0, len(part), step):
             a, b = np.nonzero(np.bitwise_count(own[at:at + step, None] ^ own[None, at:]) <= reach)
             keep = b > a
-            root = _unite(root, part[at + a[keep]], part[at + b[keep]])
+            root = unite(root, part[at + a[keep]], part[at + b[keep]])
     return root
 
 
