@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.common import cut
+
 _PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
                      re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -223,19 +225,19 @@ def main_text(source: str | None, wrapper: Wrapper | None, expression: re.Patter
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 sample_pages: int = 12) -> DataFrame:
+                 sample_pages: int = 12, max_broadcast_chars: int = 50_000_000) -> DataFrame:
     """``id, url, text`` for every row: the main text of its whole page.
 
     At most ``sample_pages`` pages of a host, drawn by hash, give its wrapper, so a
-    host with most of the pages costs no more than others.  Pages without a host
-    share one wrapper.  Null and empty pages have an empty text.
+    host with most of the pages costs no more than others.  Wrappers of up to
+    ``max_broadcast_chars`` in all go to every executor, so that pages stay where
+    they are read; beyond that, pages and wrappers are joined by host.  Pages
+    without a host share one wrapper.  Null and empty pages have an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     turn = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("id", "url"), "id"))
-    picked = (rows.where("html is not null").select("host", "id", "url").withColumn("turn", turn)
-              .where(F.col("turn") <= sample_pages))
-    samples = rows.join(picked.select("id", "url", "host").distinct(), ["id", "url", "host"], "left_semi")
+    samples = rows.where("html is not null").withColumn("turn", turn).where(F.col("turn") <= sample_pages)
 
     def infer(group: pa.Table) -> pa.Table:
         wrapper = infer_wrapper(sorted(filter(None, group["html"].to_pylist()))[:sample_pages] or [""])
@@ -243,8 +245,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                          "pattern": [wrapper.pattern], "content": pa.array([wrapper.content], pa.list_(pa.bool_())),
                          "constant": pa.array([sorted(wrapper.constant)], pa.list_(pa.string()))})
 
-    wrappers = samples.select("host", "html").groupBy("host").applyInArrow(
-        infer, "host string, tags array<string>, pattern string, content array<boolean>, constant array<string>")
+    wrappers = cut(samples.select("host", "html").groupBy("host").applyInArrow(
+        infer, "host string, tags array<string>, pattern string, content array<boolean>, constant array<string>"))
+    length = F.length("pattern") + F.length(F.concat_ws("", "tags", "constant")) + 100
+    small = (wrappers.agg(F.sum(length)).first()[0] or 0) <= max_broadcast_chars
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple] = {}
@@ -262,5 +266,5 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["id", "url", "text"])
 
-    joined = rows.join(wrappers, "host", "left")
+    joined = rows.join(F.broadcast(wrappers) if small else wrappers, "host", "left")
     return joined.mapInArrow(run, f"id {pages.schema[id_col].dataType.simpleString()}, url string, text string")
