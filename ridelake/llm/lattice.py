@@ -49,15 +49,19 @@ def decode(points: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
+@lru_cache(maxsize=256)
+def _axes(seed: int, table: int, size: int) -> np.ndarray:
+    """Eight random orthonormal axes of one table."""
+    return np.linalg.qr(np.random.default_rng([seed, table, size]).normal(size=(max(8, size), 8)))[0][:size]
+
+
 def cells(vectors: np.ndarray, tables: int, probes: int, width: float, seed: int = 42) -> np.ndarray:
     """Keys of the cells of unit vectors: rows x tables x (own cell, then the probed ones)."""
     keys = np.empty((len(vectors), tables, 1 + probes), np.int64)
     multipliers = np.random.default_rng(seed).integers(1, 2 ** 62, 9) | 1
     size = vectors.shape[1]
     for table in range(tables):
-        random = np.random.default_rng([seed, table, size]).normal(size=(max(8, size), 8))
-        axes = np.linalg.qr(random)[0][:size]
-        points = vectors @ axes * (np.sqrt(size / 8) / width)
+        points = vectors @ _axes(seed, table, size) * (np.sqrt(size / 8) / width)
         home = decode(points)
         distance = -2 * (points - home) @ neighbours().T + (neighbours() ** 2).sum(axis=1)
         near = np.argsort(distance, axis=1, kind="stable")[:, :probes]
@@ -154,6 +158,9 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         if size > 1 and home.any() and (not split or side.min() != side.max()):
             vectors = group["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(size, -1)
             units = _units(vectors.astype(float))
+            close = units @ units.T >= least if size <= 64 else None
+            if close is not None and close.sum() == size:  # a small cell without any link
+                return pa.table({c: pa.array([], pa.int64()) for c in ("point", "links", "root")})
             keys = cells(units, tables, probes, width)
             for a, b in cell_links(keys, group["table"][0].as_py(), group["cell"][0].as_py(), home, side, units, least):
                 links += np.bincount(a, copies[b], size).astype(np.int64) + np.bincount(b, copies[a], size).astype(np.int64)
