@@ -3,8 +3,8 @@
 Strict cleaning applies C1-C6 in order; light cleaning, used by the demand
 charts, applies C7 and then C3.  A predicate is null when a compared value
 is null; ``filter`` drops such rows, and ``passes`` turns the null into
-False for counting.  Keeping the raw comparison lets Catalyst push rules
-such as ``trip_distance > 0`` into the Parquet scan.
+False for counting.  Light cleaning drops NaN and so keeps the bare comparison
+``trip_distance > 0``, which Catalyst pushes into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -34,6 +34,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _or_nan(column, comparison: Column) -> Column:
+    """A comparison that NaN passes, said outright.
+
+    Spark orders NaN above every number, but Parquet statistics leave it out, so
+    a bare comparison would skip row groups whose other values all fail.
+    """
+    return F.isnan(_col(column)) | comparison
+
+
 def has_times(pickup="pickup_ts", dropoff="dropoff_ts") -> Column:
     """C1: both timestamps are non-null."""
     return _col(pickup).isNotNull() & _col(dropoff).isNotNull()
@@ -45,18 +54,18 @@ def times_ordered(pickup="pickup_ts", dropoff="dropoff_ts") -> Column:
 
 
 def positive_distance(distance="trip_distance") -> Column:
-    """C3: distance > 0.  NaN passes, as NaN compares above every number."""
-    return _col(distance) > F.lit(0.0)
+    """C3: distance > 0; NaN passes."""
+    return _or_nan(distance, _col(distance) > F.lit(0.0))
 
 
 def nonnegative_passengers(passengers="passenger_count") -> Column:
-    """C4: passenger count >= 0; zero passes."""
-    return _col(passengers) >= F.lit(0.0)
+    """C4: passenger count >= 0; zero and NaN pass."""
+    return _or_nan(passengers, _col(passengers) >= F.lit(0.0))
 
 
 def nonnegative_total(total="total_amount") -> Column:
-    """C5: total amount >= 0; zero passes."""
-    return _col(total) >= F.lit(0.0)
+    """C5: total amount >= 0; zero and NaN pass."""
+    return _or_nan(total, _col(total) >= F.lit(0.0))
 
 
 def duration_within(pickup="pickup_ts", dropoff="dropoff_ts",
@@ -98,7 +107,7 @@ def strict_rules(pickup, dropoff, distance="trip_distance", passengers="passenge
 
 def light_rule(distance="trip_distance", passengers="passenger_count") -> Column:
     """C7 then C3: present, non-NaN passengers and distance, and distance > 0."""
-    return not_missing(passengers, distance) & positive_distance(distance)
+    return not_missing(passengers, distance) & (_col(distance) > F.lit(0.0))
 
 
 def conjunction(predicates) -> Column:

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of a trip time written as text, after trimming: date, a
 # space or 'T', time of day, and an optional fraction of a second.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-
-# The earliest wall-clock time Spark holds; whole seconds are counted from it.
-_ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _col(c) -> Column:
@@ -57,20 +54,15 @@ def as_wall_clock(c, data_type: str) -> Column:
     return _col(c).try_cast("timestamp_ntz")
 
 
-def epoch_micros(ts) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock time, zone-free."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
-
-
 def whole_seconds(ts) -> Column:
-    """Whole seconds from 0001-01-01 00:00 to a wall-clock time, zone-free.
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock time, whatever the session's zone.
 
-    Every time lies after that origin, so counting whole seconds cuts the
-    time down to its second (a floor, also before 1970) with one
-    ``timestamp_diff`` per value.
+    Days and time of day are read from the wall clock itself.  A difference of
+    timestamps would pass through the session's zone and gain or lose an hour
+    where clocks change.
     """
-    return F.timestamp_diff("SECOND", F.expr(_ORIGIN), _col(ts))
+    t = _col(ts)
+    return F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)
 
 
 def duration_minutes(start, end) -> Column:

@@ -126,24 +126,13 @@ def duration_stats_by_hour(df: DataFrame, pickup: str = "pickup_ts",
 def average_hourly_demand(df: DataFrame, pickup: str = "tpep_pickup_datetime") -> DataFrame:
     """Mean trips per hour of day per observed calendar day, always 24 rows.
 
-    Trips are first counted per (date, hour), which bounds the rest of the
-    plan by days x 24 rows; an hour absent on a day counts as zero.
+    One scan counts the 24 hours of every day side by side; an hour absent on a
+    day counts as zero.
     """
-    spark = df.sparkSession
-    cells = (df.filter(F.col(pickup).isNotNull())
-             .groupBy(times.pickup_date(pickup).alias("d"), times.pickup_hour(pickup).alias("pickup_hour"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    per_hour = cells.groupBy("pickup_hour").agg(F.sum("n").alias("trip_count"))
-    hours = spark.range(24).select(F.col("id").cast("int").alias("pickup_hour"))
-    filled = (hours.join(per_hour, "pickup_hour", "left")
-              .withColumn("days", F.lit(None).cast("bigint")))
-    # The day count travels as one extra row and is spread over the 24 hour
-    # rows by a window over those 25 rows.
-    days = (cells.select("d").distinct().agg(F.count(F.lit(1)).alias("days"))
-            .select(F.lit(None).cast("int").alias("pickup_hour"),
-                    F.lit(None).cast("bigint").alias("trip_count"), "days"))
-    both = filled.unionByName(days).withColumn("days", F.max("days").over(Window.partitionBy()))
-    trip_count = F.coalesce(F.col("trip_count"), F.lit(0)).cast("bigint")
-    avg = F.when(F.col("days") > 0, trip_count / F.col("days")).otherwise(F.lit(0.0))
-    return (both.filter(F.col("pickup_hour").isNotNull())
-            .select("pickup_hour", trip_count.alias("trip_count"), avg.alias("avg_per_day")))
+    hour = times.pickup_hour(pickup)
+    counts = [F.count(F.when(hour == h, 1)).alias(f"h{h}") for h in range(24)]
+    days = df.filter(F.col(pickup).isNotNull()).groupBy(times.pickup_date(pickup).alias("d")).agg(*counts)
+    totals = days.agg(F.count("*").alias("days"), *[F.coalesce(F.sum(f"h{h}"), F.lit(0)).alias(f"h{h}") for h in range(24)])
+    rows = totals.select("days", F.posexplode(F.array(*[f"h{h}" for h in range(24)])).alias("pickup_hour", "trip_count"))
+    avg = F.when(F.col("days") > 0, F.col("trip_count") / F.col("days")).otherwise(F.lit(0.0))
+    return rows.select("pickup_hour", "trip_count", avg.alias("avg_per_day"))

@@ -59,31 +59,6 @@ def distinct_integers_by(df: DataFrame, by: str, value: str, name: str = "distin
                  F.coalesce(F.sum(F.bitmap_count("__bitmap")), F.lit(0)).cast("bigint").alias(name)))
 
 
-def misra_gries_summaries(df: DataFrame, key: str, counters: int) -> DataFrame:
-    """One Misra-Gries summary of ``key`` per partition.
-
-    Each Arrow batch is counted with pandas and folded into at most
-    ``counters`` counters, so a task holds ``counters`` plus one batch of
-    keys at any time.  A counter underestimates its key by at most
-    rows / (counters + 1); summing the summaries of all partitions keeps that
-    bound relative to the table's row count.  Null keys are not counted.
-    """
-    def summarise(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].dropna().astype("int64").value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"key": summary.index.astype("int64"), "cnt": summary.values.astype("int64")})
-
-    return df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(summarise, "key bigint, cnt bigint")
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float = 0.005,
                   name: str = "est_count") -> DataFrame:
     """Keys holding at least ``support`` of all rows, found with bounded memory.
@@ -92,10 +67,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float =
     below support - error is; ``est_count`` is within error x rows of the
     true count.
     """
-    counters = 2 * math.ceil(1.0 / error)
-    summaries = misra_gries_summaries(df, key, counters)
-    merged = (summaries.filter(F.col("key").isNotNull())
-              .groupBy("key").agg(F.sum("cnt").alias("est")))
+    most = math.ceil(1.0 / (support - error))
+    found = df.agg(F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(math.ceil(8.0 / error))).alias("tops")).select(F.explode("tops").alias("top"))
+    merged = found.select(F.col("top.item").alias("key"), F.col("top.count").alias("est")).filter("key is not null")
     # The row count is a scalar subquery with no columns to read (Parquet
     # answers it from footers), compared with every candidate's estimate.
     total = df.agg(F.count(F.lit(1))).scalar()
@@ -105,5 +79,10 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.02, error: float =
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row independently with probability ``fraction``; the same seed and input repeat it."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row of a table read from files independently with probability ``fraction``.
+
+    A row's draw comes from its file, its place there and the seed, so the same
+    files give the same sample however Spark splits them.
+    """
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 40))
+    return df.filter(draw < F.lit(int(fraction * (1 << 40))))

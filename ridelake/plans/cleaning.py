@@ -113,7 +113,8 @@ def quarantine_invalid_trips(spark: SparkSession, base: str) -> DataFrame:
     """Write strict-cleaning rejects with their first failing rule; return the written table."""
     rejected = cleaning.quarantine_strict(tables.yellow_trips(spark, base)).select(*QUARANTINE_COLUMNS)
     path = output_path(spark, "quarantine_invalid_trips", base, "quarantine")
-    return write_table(rejected, path, partition_by=("reason",))
+    # Few rows are rejected: gather each reason's into well-filled files, in several tasks where they are many.
+    return write_table(rejected.hint("rebalance", "reason"), path, partition_by=("reason",))
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -159,11 +159,11 @@ def cross_era_hourly_demand(spark: SparkSession, base: str) -> DataFrame:
 def zone_hour_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Zone-hours of light-clean yellow pickups far from the same weekday-hour of the last four weeks.
 
-    Rows whose pickup lies outside the month their file is named for are left
-    out, so a stray timestamp years away neither opens nor stretches the span
-    that is scored.
+    Pickups outside the months that the lake's files cover are left out, so a
+    stray timestamp years away neither opens nor stretches the span that is
+    scored.
     """
-    trips = models.in_named_month(light_yellow(spark, base))
+    trips = models.in_covered_months(light_yellow(spark, base))
     return anomalies.zone_hour_anomalies(trips, weeks=4, threshold=3.0, min_change=5.0)
 
 
@@ -297,7 +297,7 @@ FROM (SELECT {folder_year_sql()} AS year, {parse_time_sql("pickup_datetime")} AS
       UNION ALL SELECT {folder_year_sql()}, tpep_pickup_datetime FROM yellow_trips)
 GROUP BY 1, 2"""
 
-_NAMED = "'_([0-9]{4})-([0-9]{2})[.]parquet$'"
+_NAMED_MONTH = "TRY_CAST(regexp_extract(source_path, '_([0-9]{4}-[0-9]{2})[.]parquet$', 1) || '-01' AS DATE)"
 
 def zone_hour_anomalies_sql(weeks: int = 4, threshold: float = 3.0, min_change: float = 5.0) -> str:
     """DuckDB SQL for ``zone_hour_anomalies`` with the given parameters.
@@ -308,11 +308,12 @@ def zone_hour_anomalies_sql(weeks: int = 4, threshold: float = 3.0, min_change:
     """
     w = float(weeks)
     m = f"(CAST(hs AS DOUBLE) / {w})"
-    return f"""WITH r AS (
+    return f"""WITH span AS (
+  SELECT min({_NAMED_MONTH}) AS lo, max({_NAMED_MONTH}) + INTERVAL 1 MONTH AS hi FROM yellow_trips WHERE {LIGHT_SQL}),
+r AS (
   SELECT PULocationID AS zone, date_trunc('hour', {_P}) AS slot FROM yellow_trips
   WHERE {LIGHT_SQL} AND PULocationID IS NOT NULL AND {_P} IS NOT NULL
-    AND year({_P}) = TRY_CAST(regexp_extract(source_path, {_NAMED}, 1) AS BIGINT)
-    AND month({_P}) = TRY_CAST(regexp_extract(source_path, {_NAMED}, 2) AS BIGINT)),
+    AND {_P} >= (SELECT lo FROM span) AND {_P} < (SELECT hi FROM span)),
 c AS (SELECT zone, slot, COUNT(*) AS n FROM r GROUP BY 1, 2),
 b AS (SELECT min(slot) + to_days({7 * weeks}) AS lo, max(slot) AS hi FROM c),
 w AS (SELECT range AS k FROM range(1, {weeks + 1})),

@@ -56,6 +56,8 @@ def spark_type_name(arrow_type) -> str:
     import pyarrow as pa
 
     t = arrow_type
+    if pa.types.is_null(t):  # a column without any value, which Parquet stores as 32-bit integers
+        return "int"
     simple = [(pa.types.is_int8, "tinyint"), (pa.types.is_int16, "smallint"), (pa.types.is_int32, "int"),
               (pa.types.is_int64, "bigint"), (pa.types.is_float32, "float"), (pa.types.is_float64, "double"),
               (pa.types.is_boolean, "boolean"), (pa.types.is_date32, "date"), (pa.types.is_string, "string"),
@@ -92,14 +94,18 @@ def read_footers(objects: DataFrame) -> DataFrame:
             for location, path in zip(batch["location"], batch["path"]):
                 cols = None
                 if path.endswith(".parquet"):
-                    try:
-                        fs, local = _local_or_uri(location)
-                        with fs.open_input_file(local) as handle:
-                            schema = pq.read_schema(handle)
-                        cols = [{"name": f.name, "type": spark_type_name(f.type), "nullable": f.nullable}
-                                for f in schema]
-                    except Exception:
-                        cols = None
+                    fs, local = _local_or_uri(location)
+                    with fs.open_input_file(local) as handle:
+                        size = handle.size()
+                        ends = handle.read_at(4, size - 4) if size >= 12 else b""
+                        # An empty or unfinished object lacks the closing mark and is no Parquet file.
+                        if ends == b"PAR1":
+                            try:
+                                schema = pq.read_schema(handle)
+                            except Exception as error:
+                                raise ValueError(f"cannot read the Parquet footer of {location}") from error
+                            cols = [{"name": f.name, "type": spark_type_name(f.type), "nullable": f.nullable}
+                                    for f in schema]
                 out.append(cols)
             batch = batch.copy()
             batch["columns"] = out

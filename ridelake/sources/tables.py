@@ -59,7 +59,8 @@ def stream_table(spark: SparkSession, path: str, schema: str,
     file, which is then the whole stream.  New files are picked up once each;
     the query's checkpoint records which files were processed.
     """
-    reader = spark.readStream.schema(schema)
+    # Spark skips files a week older than the newest one; a late delivery must still arrive.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parent, name = path.rstrip("/").rsplit("/", 1)

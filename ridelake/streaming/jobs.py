@@ -158,13 +158,23 @@ def daily_demand_watermarked(spark: SparkSession, source: str, output: str, chec
 
     The watermark trails the newest pickup seen by ``lateness``; a day is
     written once, when it closes, and rows arriving for a closed day are
-    dropped.
+    dropped.  A pickup over a month away from the month its file is named for
+    is a clock fault: it would close all days before it, so a second stream
+    writes it to the table at ``strays_path`` instead.
     """
     trips = stream_table(spark, source, YELLOW_SCHEMA, max_files_per_trigger)
+    month = F.make_date(paths.named_year("source_path"), paths.named_month("source_path"), F.lit(1))
+    pickup = F.col("tpep_pickup_datetime")
+    near = F.coalesce((pickup >= F.add_months(month, -1)) & (pickup < F.add_months(month, 2)), F.lit(True))
+    strays = (trips.filter(pickup.isNotNull() & ~near).select("tpep_pickup_datetime", "source_path")
+              .writeStream.format("parquet").outputMode("append").option("path", strays_path(output))
+              .option("checkpointLocation", strays_path(checkpoint)))
+    _run(strays, available_now)
+    trips = trips.filter(near)
     # Watermarks need a zoned timestamp: the wall-clock reading is taken as a
     # UTC instant, and day windows (aligned to the epoch) map back to dates
     # through epoch days, so no session time zone enters.
-    event = F.timestamp_micros(times.epoch_micros("tpep_pickup_datetime"))
+    event = F.timestamp_seconds(times.whole_seconds("tpep_pickup_datetime"))
     timed = trips.filter(F.col("tpep_pickup_datetime").isNotNull()).withColumn("event_time", event)
     day_number = (F.unix_micros(F.col("day.start")) / F.lit(86_400_000_000)).cast("int")
     daily = (timed.withWatermark("event_time", lateness)
@@ -176,6 +186,16 @@ def daily_demand_watermarked(spark: SparkSession, source: str, output: str, chec
     return _run(writer, available_now)
 
 
+def strays_path(path: str) -> str:
+    """Where trips with impossible pickup times go, beside the daily table."""
+    return path.rstrip("/") + "_strays"
+
+
+def read_strays(spark: SparkSession, output: str) -> DataFrame:
+    """Trips that ``daily_demand_watermarked`` kept out of the daily counts."""
+    return spark.read.schema("tpep_pickup_datetime timestamp_ntz, source_path string").parquet(strays_path(output))
+
+
 def read_daily(spark: SparkSession, output: str) -> DataFrame:
     """The daily counts written by ``daily_demand_watermarked``."""
     return spark.read.schema("pickup_date date, trip_count bigint").parquet(output)

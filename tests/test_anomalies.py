@@ -79,7 +79,7 @@ def test_hours_without_full_history_are_not_scored(spark):
 
 
 def test_looser_thresholds_match_the_reference_sql(spark, sf001):
-    trips = models.in_named_month(light_yellow(spark, sf001))
+    trips = models.in_covered_months(light_yellow(spark, sf001))
     out = anomalies.zone_hour_anomalies(trips, weeks=2, threshold=2.0, min_change=1.0)
     assert out.count() > 0
     assert diff(out, duck(sf001), demand.zone_hour_anomalies_sql(2, 2.0, 1.0)) is None

@@ -63,11 +63,12 @@ def test_distinct_destinations_within_five_percent(spark, sf001):
         assert abs(r.distinct_destinations - d) <= 0.05 * d
 
 
-def test_sample_is_repeatable_and_near_its_fraction(spark, sf001):
+def test_sample_is_repeatable_and_near_its_fraction(spark, sf001, scratch_dir):
     first = quality.sample_trips_by_year(spark, sf001).collect()
     again = quality.sample_trips_by_year(spark, sf001).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    big = spark.range(0, 400_000, numPartitions=8).withColumn("year", (F.col("id") % 2).cast("int"))
+    spark.range(0, 400_000, numPartitions=8).withColumn("year", (F.col("id") % 2).cast("int")).write.parquet(f"{scratch_dir}/ids")
+    big = spark.read.parquet(f"{scratch_dir}/ids")
     counts = {r.year: r["count"] for r in sketches.sample_rows(big, 0.01, 42).groupBy("year").count().collect()}
     for year in (0, 1):
         assert abs(counts[year] - 2000) <= 200
