@@ -24,11 +24,15 @@ def repeated_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(docs)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``id, text, label`` of the documents that a toxicity label may be learned from (four folds of five)."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """``id, text, label`` of the documents that a toxicity label may be learned from (four folds of five).
+
+    About ``max_rows`` labels at most are drawn before their texts are looked up,
+    so they are small enough to broadcast and no text is shuffled.
+    """
     known = (labels.where(F.col("toxic").isNotNull() & (fold("doc_id", 5) != 0))
              .groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("label")))
-    return docs.select(F.col("doc_id").alias("id"), "text").join(known, "id")
+    return docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(toxicity.draw_rows(known, max_rows)), "id")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

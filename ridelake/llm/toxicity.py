@@ -171,6 +171,12 @@ class ToxicityModel:
     prior: float
 
 
+def draw_rows(rows: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
+    """About ``max_rows`` rows at most, picked by hash of their ``id``; the same ids whatever the rows' order."""
+    share = min(1.0, max_rows / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < 1_000_000 * share)
+
+
 def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, seed: int = 42) -> ToxicityModel:
     """Learn from ``id, text, label`` rows with labels 0 and 1; others are left out.
 
@@ -179,10 +185,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, s
     and the last part, which the trees do not see, calibrates them.
     """
     rows = labelled.where("label in (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
-    total = rows.count()
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000))
-    rows = cut(rows.where(draw < 1_000_000 * min(1.0, max_rows / max(1, total)))
-               .withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(6))))
+    rows = cut(draw_rows(rows, max_rows, seed).withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(6))))
     lexicons = learn_lexicon(rows, 6)
     prior = rows.agg(F.avg("label")).first()[0] or 0.0
     frame = cut(_with_features(rows.select("id", "label", "part", "text"), lexicons, "text").coalesce(4))
