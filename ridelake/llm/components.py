@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 from ridelake.llm.common import cut
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("inline(arrays_zip(array(src, dst), array(dst, src))) as (src, dst)")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the node's smallest neighbour."""
-    both = edges.union(edges.select("dst", "src"))
+    both = _both_ways(edges)
     least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
-    return (both.join(least, "src").where("dst > src")
-            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+    return both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
     least = edges.groupBy("src").agg(F.min("dst").alias("low"))
-    moved = edges.join(least, "src").where("dst <> low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-    return moved.union(least.select("src", F.col("low").alias("dst"))).distinct()
+    return (edges.join(least, "src").selectExpr("inline(arrays_zip(array(src, dst), array(low, low))) as (src, dst)")
+            .where("src <> dst").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either hangs on one other or has others hanging on it."""
+    ends = edges.selectExpr("inline(arrays_zip(array(src, dst), array(1L, 0L), array(0L, 1L))) as (node, up, down)")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,17 +38,13 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two comparable columns of one type; direction, repeats and
     self links do not matter.  Returns ``node, root`` for every node that has a
     link to another one, the root itself included.  The number of passes grows
-    with the logarithm of the longest chain.
+    with the logarithm of the longest chain; links that already form stars
+    around their smallest nodes need none.
     """
     a, b = links.columns
     edges = cut(links.select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst"))
                 .where("src <> dst").distinct())
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while not _only_stars(edges):
         edges = cut(_small_star(_large_star(edges)))
     return edges.select(F.col("src").alias("node"), F.col("dst").alias("root")).union(
         edges.select("dst", "dst").distinct())
