@@ -97,6 +97,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = runs[0]
     for more in runs[1:]:
         found = found.union(more)
+    # Each of the unioned tables has as many partitions as a shuffle; together they need no more.
+    found = found.coalesce(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     place = F.struct("id", "text_key", "start")
     interval = ["length", "head", "tail"]
     firsts = found.groupBy(*interval).agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept < last")
