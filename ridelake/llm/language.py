@@ -35,13 +35,16 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 512 << 10, s
     dictionary.  That bounds what the driver gets, whatever the table's size.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    known = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
+    known = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    wanted = dictionary_bytes // snippet_chars
     start = F.pmod(F.xxhash64("id", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - snippet_chars)) + 1
-    draws = labelled.join(known, "lang").select(
+    # Twice the wanted number are drawn first, so that no task sorts all texts of a frequent language.
+    thinned = F.pmod(F.xxhash64("id", F.lit(seed + 2)), F.lit(1 << 40)).cast("double") * F.col("count") < F.lit(2.0 * wanted * (1 << 40))
+    draws = labelled.join(known, "lang").where(thinned).select(
         "lang", F.substring("text", start.cast("int"), F.lit(snippet_chars)).alias("snippet"),
         F.xxhash64("id", F.lit(seed + 1)).alias("draw"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "snippet"))
-    picked = draws.withColumn("turn", turn).where(F.col("turn") <= dictionary_bytes // snippet_chars)
+    picked = draws.withColumn("turn", turn).where(F.col("turn") <= wanted)
     texts: dict[str, list[str]] = {}
     for row in sorted(picked.select("lang", "turn", "snippet").collect()):
         texts.setdefault(row["lang"], []).append(letters_only(row["snippet"]))
