@@ -4,10 +4,11 @@ A wrapper is a union-free regular expression over a page's tags: literal tags,
 text slots, optional groups and repeated groups, without alternatives.  It starts
 as the tag stream of one page.  Each further page of the host is aligned with it:
 neighbouring equal stretches fold into a repeated group, and what only one side
-has becomes optional.  Slots that show the same text on most pages, sit in menus,
-adverts or other page furniture, or lie outside the main region are no content;
-the rest is.  A page that its wrapper does not match is read by the same rules
-for furniture and regions, without slots.
+has becomes optional.  Slots that always sit in menus, adverts or other page
+furniture, or outside the main region, are no content; the rest is.  Outside a
+marked main region, text that most differing pages of the host show is left out
+too.  A page that its wrapper does not match is read by the same rules for
+furniture and regions, without slots.
 """
 
 from __future__ import annotations
@@ -161,6 +162,17 @@ class Wrapper:
     constant: frozenset[str]
 
 
+def differing_pages(pages: list[Page]) -> list[Page]:
+    """Pages without later copies: each has more than half of its content text for itself against every earlier one."""
+    kept: list[tuple[Page, set[str]]] = []
+    for page in pages:
+        blocks = {b for b, good in zip(page.blocks, plain_content(page)) if good}
+        size = sum(map(len, blocks))
+        if all(2 * sum(map(len, blocks - other)) > size for _, other in kept):
+            kept.append((page, blocks))
+    return [page for page, _ in kept]
+
+
 def infer_wrapper(sources: list[str | None]) -> Wrapper:
     """Wrapper of some pages of one host."""
     pages = [read_page(s) for s in sources]
@@ -183,16 +195,18 @@ def infer_wrapper(sources: list[str | None]) -> Wrapper:
                 merged += [[a, True] for a, _ in parts[i:j]] + [[a, True] for a in atoms[k:end]]
         parts = merged
     pattern = "".join(f"({atom}){'?+' if optional else ''}" for atom, optional in parts)
-    seen = Counter(text for page in pages for text in set(page.blocks))
-    constant = frozenset(t for t, n in seen.items() if len(pages) >= 4 and 2 * n > len(pages))
+    differing = differing_pages(pages)  # an article that a host shows many times is no standing text
+    seen = Counter(text for page in differing for text in set(page.blocks))
+    constant = frozenset(t for t, n in seen.items() if len(differing) >= 4 and 2 * n > len(differing))
     votes = [[0, 0] for _ in parts]
     expression = re.compile(pattern)
     for page, stream in zip(pages, streams):
         if match := expression.fullmatch("".join(stream)):
             good = plain_content(page)
             for part, slot in _blocks_by_part(match, page.slots):
-                votes[part][good[slot] and page.blocks[slot] not in constant] += 1
-    return Wrapper(letters, pattern, [yes >= no for no, yes in votes], constant)
+                votes[part][good[slot]] += 1
+    # A repeated group is one part, so a single block of content makes it content.
+    return Wrapper(letters, pattern, [yes > 0 or no == 0 for no, yes in votes], constant)
 
 
 def _blocks_by_part(match: re.Match, slots: list[int]) -> Iterator[tuple[int, int]]:
@@ -218,7 +232,7 @@ def main_text(source: str | None, wrapper: Wrapper | None, expression: re.Patter
         match = expression.fullmatch("".join(wrapper.letters.get(t, "￿") for t in page.tags))
         if match:
             for part, block in _blocks_by_part(match, page.slots):
-                keep[block] = keep[block] and wrapper.content[part]
+                keep[block] = keep[block] and (page.main[block] or wrapper.content[part])
         # In a marked main region, text that other pages share may still be the article's own.
         keep = [k and (m or b not in wrapper.constant) for k, m, b in zip(keep, page.main, page.blocks)]
     return "\n\n".join(block for block, good in zip(page.blocks, keep) if good)
