@@ -35,12 +35,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements inside a line of text; all others part blocks.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
-# Elements, and words in class, id or role, that mark page furniture.
+# Elements, and whole names in class, id or role, that mark page furniture.  Names that only
+# hold such a word, such as "right-sidebar" or "comments-open", often tell of a page's layout.
 _FURNITURE = frozenset("nav header footer aside form menu dialog head".split())
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|header|footer|side-?bar|aside|cookie\w*|consent|"
+    r"(?<!\S)(?:site-)?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|header|footer|side-?bar|aside|cookie\w*|consent|"
     r"notice|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|breadcrumbs?|pagination|"
-    r"widget|toolbar|masthead|complementary|contentinfo|search)(?=$|[\s_-])", re.IGNORECASE)
+    r"widget|toolbar|masthead|complementary|contentinfo|search)(?:-(?:area|list|box|bar|links|buttons))?(?!\S)", re.IGNORECASE)
+# Elements that hold the page's text whatever their names, and those that head an article inside one.
+_NEVER_FURNITURE = frozenset("html body main article".split())
+_HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
 _MAIN = frozenset(("article", "main"))
 _CLOSED_BY = {"p": frozenset("p div article section ul ol table h1 h2 h3 h4 h5 h6 blockquote pre footer header nav aside form main".split()),
               "li": frozenset(("li",)), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")),
@@ -111,8 +115,10 @@ def read_page(source: str | None) -> Page:
         if name not in _VOID and not rest.endswith("/"):
             _, furniture, main = open_tags[-1] if open_tags else ("", False, False)
             main = main or name in _MAIN or "main" in names.lower().split()
-            in_article = main and name == "header"  # an article's own heading is part of it
-            furniture = furniture or (name in _FURNITURE and not in_article) or bool(names and _FURNITURE_NAMES.search(names))
+            # An article's own heading is part of it.
+            if name not in _NEVER_FURNITURE and not (main and name in _HEADINGS):
+                marks = {m[0].lower() for m in _FURNITURE_NAMES.finditer(names)} - ({"header"} if main else set())
+                furniture = furniture or name in _FURNITURE or bool(marks)
             open_tags.append((name, furniture, main))
     end_block()
     return page
