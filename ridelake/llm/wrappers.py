@@ -65,7 +65,14 @@ class Page:
 
 def read_page(source: str | None) -> Page:
     """Part a whole page into block tags and text blocks with decoded references and single spaces."""
-    page, text, open_tags = Page(), [], []  # open tags: name, in furniture, in main region
+    page, text = Page(), []
+    # Name, in furniture, in main region, and whether it lies inside a line.  Of the inline
+    # elements only furniture, and those of the same name inside it, are kept here.
+    open_tags: list[tuple[str, bool, bool, bool]] = []
+
+    def outer() -> int:
+        """Place of the innermost open block element, or -1."""
+        return next((d for d in range(len(open_tags) - 1, -1, -1) if not open_tags[d][3]), -1)
 
     def end_block() -> None:
         words = " ".join(entities.unescape("".join(text)).split())
@@ -74,15 +81,17 @@ def read_page(source: str | None) -> Page:
             page.slots.append(len(page.tags))
             page.tags.append("#")
             page.blocks.append(words)
-            page.furniture.append(bool(open_tags) and open_tags[-1][1])
-            page.main.append(bool(open_tags) and open_tags[-1][2])
+            _, furniture, main, _ = open_tags[outer()] if outer() >= 0 else ("", False, False, False)
+            page.furniture.append(furniture)
+            page.main.append(main)
 
     source, at = source or "", 0
     while match := _PIECES.match(source, at):
         at = match.end()
         closing, name, rest, words = match.groups()
         if words is not None:
-            text.append(words)
+            if not (open_tags and open_tags[-1][3]):  # a share link or advert inside a line is left out of it
+                text.append(words)
             continue
         if name is None:
             continue
@@ -96,7 +105,14 @@ def read_page(source: str | None) -> Page:
         if name == "br":
             text.append(" ")
         names = " ".join(filter(None, (g for m in _NAMES.finditer(rest) for g in m.groups()))) if rest else ""
-        if inline and not (names and _FURNITURE_NAMES.search(names)):
+        if inline:
+            depth = next((d for d in range(len(open_tags) - 1, -1, -1) if open_tags[d][0] == name), None)
+            if closing and depth is not None:
+                if outer() > depth:
+                    end_block()
+                del open_tags[depth:]
+            elif not closing and name not in _VOID and (depth is not None or _FURNITURE_NAMES.search(names)):
+                open_tags.append((name, True, bool(open_tags) and open_tags[-1][2], True))
             continue
         end_block()
         if closing:
@@ -109,17 +125,17 @@ def read_page(source: str | None) -> Page:
             if name not in _CLOSED_BY:  # pages may leave those ends out
                 page.tags.append(f"/{name}")
             continue
-        while open_tags and name in _CLOSED_BY.get(open_tags[-1][0], ()):
-            open_tags.pop()
+        while (depth := outer()) >= 0 and name in _CLOSED_BY.get(open_tags[depth][0], ()):
+            del open_tags[depth:]
         page.tags.append(f"{name} {names}".strip())
         if name not in _VOID and not rest.endswith("/"):
-            _, furniture, main = open_tags[-1] if open_tags else ("", False, False)
+            _, furniture, main, _ = open_tags[-1] if open_tags else ("", False, False, False)
             main = main or name in _MAIN or "main" in names.lower().split()
             # An article's own heading is part of it.
             if name not in _NEVER_FURNITURE and not (main and name in _HEADINGS):
                 marks = {m[0].lower() for m in _FURNITURE_NAMES.finditer(names)} - ({"header"} if main else set())
                 furniture = furniture or name in _FURNITURE or bool(marks)
-            open_tags.append((name, furniture, main))
+            open_tags.append((name, furniture, main, False))
     end_block()
     return page
 
