@@ -46,6 +46,8 @@ _FURNITURE_NAMES = re.compile(
 _NEVER_FURNITURE = frozenset("html body main article".split())
 _HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
 _MAIN = frozenset(("article", "main"))
+# What a head may hold; anything else ends it, as pages may leave </head> out.
+_IN_HEAD = frozenset("base basefont bgsound link meta".split()) | _RAW
 _CLOSED_BY = {"p": frozenset("p div article section ul ol table h1 h2 h3 h4 h5 h6 blockquote pre footer header nav aside form main".split()),
               "li": frozenset(("li",)), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")),
               "th": frozenset(("td", "th", "tr")), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
@@ -89,6 +91,9 @@ def read_page(source: str | None) -> Page:
     while match := _PIECES.match(source, at):
         at = match.end()
         closing, name, rest, words = match.groups()
+        if open_tags and open_tags[-1][0] == "head" and (words.strip() if words is not None else name and name.lower() not in _IN_HEAD):
+            if not (closing and name.lower() == "head"):
+                open_tags.pop()
         if words is not None:
             if not (open_tags and open_tags[-1][3]):  # a share link or advert inside a line is left out of it
                 text.append(words)
