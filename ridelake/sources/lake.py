@@ -31,10 +31,12 @@ def relative_path(location, root: str, root_name: str):
 
     ``root`` may carry a scheme or not; the location is matched on the
     root's path part, so ``/data/lake`` and ``hdfs://nn/data/lake`` agree.
+    A data file may be a folder of part files, as Spark writes it; its parts
+    all have the folder's path.
     """
     root_path = urlparse(root).path.rstrip("/") + "/"
     start = F.instr(location, root_path) + F.lit(len(root_path))
-    return F.concat(F.lit(root_name + "/"), F.substr(location, start))
+    return F.concat(F.lit(root_name + "/"), F.regexp_replace(F.substr(location, start), r"(?s)^(.*?\.parquet)/.*$", "$1"))
 
 
 def list_lake(spark: SparkSession, root: str, root_name: str = "lake") -> DataFrame:
