@@ -4,8 +4,10 @@ A wrapper is a union-free regular expression over a page's tags: literal tags,
 text slots, optional groups and repeated groups, without alternatives.  It starts
 as the tag stream of one page.  Each further page of the host is aligned with it:
 neighbouring equal stretches fold into a repeated group, and what only one side
-has becomes optional.  Slots that always sit in menus, adverts or other page
-furniture, or outside the main region, are no content; the rest is.  Outside a
+has becomes optional.  Classes and ids that only one page has are left out of the
+tags.  The slots select the text: all that pages mark as main, and what lies in
+slots that are content on most pages without such a mark, but never menus,
+adverts or other page furniture.  Outside a
 marked main region, text that most differing pages of the host show is left out
 too.  A page that its wrapper does not match is read by the same rules for
 furniture and regions, without slots.
@@ -181,13 +183,32 @@ def _group_singles(atoms: list[str], groups: list[tuple[list[str], str]]) -> lis
 
 @dataclass
 class Wrapper:
-    """The letters of a host's tags, its expression with one group for each part, and which parts hold content."""
+    """The letters of a host's tags, its expression with one group for each part, and which parts hold content.
+
+    ``content`` is 1 for parts that are content outside a marked main region, -1 for
+    those that never are, and 0 where each page's own region decides.
+    """
 
     letters: dict[str, str]
     pattern: str
-    content: list[bool]
+    content: list[int]
     constant: frozenset[str]
 
+    def __post_init__(self) -> None:
+        self.names = frozenset(n for tag in self.letters for n in tag.split()[1:])
+
+    def stream(self, page: Page) -> str:
+        """The page's tags as letters, whatever classes and ids only it has."""
+        return "".join(self.letters.get(common_tag(t, self.names), "\uffff") for t in page.tags)
+
+
+def common_tag(tag: str, names: frozenset[str]) -> str:
+    """A tag with only those of its classes, ids and roles that are in ``names``."""
+    if " " not in tag:
+        return tag
+    element, *own = tag.split()
+    return " ".join([element, *(n for n in own if n in names)])
+
 
 def differing_pages(pages: list[Page]) -> list[Page]:
     """Pages without later copies: each has more than half of its content text for itself against every earlier one."""
@@ -203,8 +224,11 @@ def differing_pages(pages: list[Page]) -> list[Page]:
 def infer_wrapper(sources: list[str | None]) -> Wrapper:
     """Wrapper of some pages of one host."""
     pages = [read_page(s) for s in sources]
+    differing = differing_pages(pages)  # an article that a host shows many times is no standing text
+    named = Counter(n for page in differing for n in {n for tag in page.tags for n in tag.split()[1:]})
+    names = frozenset(n for n, count in named.items() if count > 1)
     letters: dict[str, str] = {}
-    streams = [[letters.setdefault(t, chr(0x4E00 + len(letters))) for t in page.tags] for page in pages]
+    streams = [[letters.setdefault(common_tag(t, names), chr(0x4E00 + len(letters))) for t in page.tags] for page in pages]
     folded = [fold(stream) for stream in streams]
     simple = {a for stream in folded for a in stream if a.startswith("(?:") and a.count("(?:") == 1}
     groups = sorted(((list(a[3:-3]), a) for a in simple), key=lambda g: (-len(g[0]), g[1]))
@@ -222,7 +246,6 @@ def infer_wrapper(sources: list[str | None]) -> Wrapper:
                 merged += [[a, True] for a, _ in parts[i:j]] + [[a, True] for a in atoms[k:end]]
         parts = merged
     pattern = "".join(f"({atom}){'?+' if optional else ''}" for atom, optional in parts)
-    differing = differing_pages(pages)  # an article that a host shows many times is no standing text
     seen = Counter(text for page in differing for text in set(page.blocks))
     constant = frozenset(t for t, n in seen.items() if len(differing) >= 4 and 2 * n > len(differing))
     votes = [[0, 0] for _ in parts]
@@ -231,9 +254,9 @@ def infer_wrapper(sources: list[str | None]) -> Wrapper:
         if match := expression.fullmatch("".join(stream)):
             good = plain_content(page)
             for part, slot in _blocks_by_part(match, page.slots):
-                votes[part][good[slot]] += 1
-    # A repeated group is one part, so a single block of content makes it content.
-    return Wrapper(letters, pattern, [yes > 0 or no == 0 for no, yes in votes], constant)
+                if not page.main[slot] and not page.furniture[slot]:
+                    votes[part][good[slot]] += 1
+    return Wrapper(letters, pattern, [1 if yes > no else -1 if no and not yes else 0 for no, yes in votes], constant)
 
 
 def _blocks_by_part(match: re.Match, slots: list[int]) -> Iterator[tuple[int, int]]:
@@ -256,10 +279,12 @@ def main_text(source: str | None, wrapper: Wrapper | None, expression: re.Patter
     page = read_page(source)
     keep = plain_content(page)
     if wrapper is not None:
-        match = expression.fullmatch("".join(wrapper.letters.get(t, "￿") for t in page.tags))
-        if match:
+        if match := expression.fullmatch(wrapper.stream(page)):
+            chosen = keep.copy()
             for part, block in _blocks_by_part(match, page.slots):
-                keep[block] = keep[block] and (page.main[block] or wrapper.content[part])
+                if not page.main[block] and not page.furniture[block] and wrapper.content[part]:
+                    chosen[block] = wrapper.content[part] > 0
+            keep = chosen if any(chosen) else keep  # a page without a main region among pages that have one
         # In a marked main region, text that other pages share may still be the article's own.
         keep = [k and (m or b not in wrapper.constant) for k, m, b in zip(keep, page.main, page.blocks)]
     return "\n\n".join(block for block, good in zip(page.blocks, keep) if good)
@@ -283,11 +308,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     def infer(group: pa.Table) -> pa.Table:
         wrapper = infer_wrapper(sorted(filter(None, group["html"].to_pylist()))[:sample_pages] or [""])
         return pa.table({"host": group["host"][:1].cast(pa.string()), "tags": pa.array([list(wrapper.letters)], pa.list_(pa.string())),
-                         "pattern": [wrapper.pattern], "content": pa.array([wrapper.content], pa.list_(pa.bool_())),
+                         "pattern": [wrapper.pattern], "content": pa.array([wrapper.content], pa.list_(pa.int32())),
                          "constant": pa.array([sorted(wrapper.constant)], pa.list_(pa.string()))})
 
     wrappers = cut(samples.select("host", "html").groupBy("host").applyInArrow(
-        infer, "host string, tags array<string>, pattern string, content array<boolean>, constant array<string>"))
+        infer, "host string, tags array<string>, pattern string, content array<int>, constant array<string>"))
     length = F.length("pattern") + F.length(F.concat_ws("", "tags", "constant")) + 100
     small = (wrappers.agg(F.sum(length)).first()[0] or 0) <= max_broadcast_chars
 
