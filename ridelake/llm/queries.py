@@ -84,7 +84,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of secrets in every document, with a digest of the places that fixed patterns give."""
     docs = read_table(spark, sf_dir, "documents")
-    found = secret_scan.find_secrets(docs, secret_scan.train_ratio(docs))
+    ratio = secret_scan.train_ratio(docs)
+    found = secret_scan.find_secrets(docs, ratio, least=secret_scan.fit_least(docs, ratio))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
