@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.common import cut
+
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _BLOCK = 8_192  # bytes compressed at a time, so that every part of a long text meets the dictionaries
 UNKNOWN = "und"
@@ -27,20 +29,22 @@ def letters_only(text: str | None) -> str:
 
 
 def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 512 << 10, snippet_chars: int = 300,
-                       max_languages: int = 200, seed: int = 42) -> dict[str, bytes]:
+                       max_bytes: int = 100 << 20, seed: int = 42) -> dict[str, bytes]:
     """Raw dictionaries by language from ``id, text, lang`` rows; null texts and languages are left out.
 
-    Each of at most ``max_languages`` languages, the most frequent ones, gives one
-    snippet from a random place of as many random documents as fill its
-    dictionary.  That bounds what the driver gets, whatever the table's size.
+    Each language gives one snippet from a random place of as many random documents
+    as fill its dictionary.  Where there are so many languages that their dictionaries
+    would take more than ``max_bytes`` together, each is smaller.  That bounds what the
+    driver gets, whatever the table's size.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    known = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    wanted = dictionary_bytes // snippet_chars
+    known = cut(labelled.groupBy("lang").count())
+    dictionary_bytes = min(dictionary_bytes, max_bytes // max(1, known.count()))
+    wanted = max(1, dictionary_bytes // snippet_chars)
     start = F.pmod(F.xxhash64("id", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - snippet_chars)) + 1
     # Twice the wanted number are drawn first, so that no task sorts all texts of a frequent language.
     thinned = F.pmod(F.xxhash64("id", F.lit(seed + 2)), F.lit(1 << 40)).cast("double") * F.col("count") < F.lit(2.0 * wanted * (1 << 40))
-    draws = labelled.join(known, "lang").where(thinned).select(
+    draws = labelled.join(F.broadcast(known), "lang").where(thinned).select(
         "lang", F.substring("text", start.cast("int"), F.lit(snippet_chars)).alias("snippet"),
         F.xxhash64("id", F.lit(seed + 1)).alias("draw"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "snippet"))
