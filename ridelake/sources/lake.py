@@ -74,7 +74,8 @@ def spark_type_name(arrow_type) -> str:
     return str(t)
 
 
-def _local_or_uri(location: str):
+def file_system_of(location: str):
+    """The Arrow file system of a file or folder that Spark names, and its path there."""
     import pyarrow.fs as pafs
 
     if location.startswith("file:"):
@@ -96,7 +97,7 @@ def read_footers(objects: DataFrame) -> DataFrame:
             for location, path in zip(batch["location"], batch["path"]):
                 cols = None
                 if path.endswith(".parquet"):
-                    fs, local = _local_or_uri(location)
+                    fs, local = file_system_of(location)
                     with fs.open_input_file(local) as handle:
                         size = handle.size()
                         ends = handle.read_at(4, size - 4) if size >= 12 else b""
