@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import language, lattice, line_dedup, mixing, nearest, packing, secret_scan, simhash, toxicity, wrappers
+from ridelake.llm import (
+    centroids,
+    importance,
+    language,
+    lattice,
+    line_dedup,
+    mixing,
+    nearest,
+    packing,
+    secret_scan,
+    simhash,
+    token_store,
+    toxicity,
+    wrappers,
+)
 from ridelake.llm.common import fold, read_table
+from ridelake.session import job_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def tokenizer_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,3 +126,22 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     found = wrappers.extract_text(read_table(spark, sf_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the rank of the quarter drawn by that."""
+    found = importance.resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding after three rounds of k-means."""
+    return centroids.cluster_vectors(read_table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of all documents into a new keyed store and read every document back by its key."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    folder = f"{job_dir(spark, 'token_ids', sf_dir)}/{uuid.uuid4().hex}"
+    store = token_store.write_tokens(docs, folder, tokenizer_path(WORD_TOKENIZER_FILE))
+    return store.read(docs).select(F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
