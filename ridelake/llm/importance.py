@@ -18,6 +18,7 @@ import math
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +35,14 @@ _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(ran
 def feature_buckets(text: bytes | None, buckets: int, longest: int = 2) -> tuple[int, np.ndarray]:
     """Number of words of a text, and the bucket of every run of 1 to ``longest`` words."""
     words = (text or b"").translate(_WORD_BYTES).split()
-    spaced = [b" " + word for word in words]
+    spaced = b"\0 ".join(words).split(b"\0")
     sums = list(map(zlib.crc32, words))
     found = [sums]
     for size in range(1, longest):
         # The checksum of a longer run goes on from that of the run one word shorter.
-        sums = [zlib.crc32(word, start) for word, start in zip(spaced[size:], sums)]
+        sums = list(map(zlib.crc32, spaced[size:], sums))
         found.append(sums)
-    return len(words), np.concatenate([np.array(s, np.int64) for s in found]) % buckets
+    return len(words), np.fromiter(chain(*found), np.int64, sum(map(len, found))) % buckets
 
 
 def count_buckets(docs: DataFrame, text_col: str, buckets: int, longest: int = 2) -> np.ndarray:

@@ -30,7 +30,7 @@ from ridelake.llm.common import cut
 _SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that a byte-level vocabulary writes for each byte: itself if printable, else one from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -47,7 +47,7 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
     special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): rank for token, rank in model["model"]["vocab"].items()
              if token not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import io
 import json
+import re
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import tokenizers
 import xxhash
 from pyspark import TaskContext
@@ -33,33 +36,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import cut
+from ridelake.llm.packing import byte_letters
 from ridelake.sources.lake import file_system_of
 
 _MANIFEST = "manifest.json"
+_SHORT = re.compile("'(?:s|t|re|ve|m|ll|d)")  # short forms are words of their own
 
 
-class WordEncoder(dict):
-    """Ids of words as little-endian bytes, encoded by a ``tokenizers`` file when first seen.
+# Kinds of characters that part words: white space, letters, digits, all others, and those newer than Python's tables.
+_SPACE, _LETTER, _DIGIT, _OTHER, _UNKNOWN = range(5)
 
-    Only for tokenizers whose tokens never reach over a space and that drop spaces:
-    then a text's ids are those of its words, one after the other.
+
+class WordEncoder:
+    """Encoder for a lower-casing BPE vocabulary with word ends, stored as a ``tokenizers`` JSON file.
+
+    Its ids equal those of ``Tokenizer.from_file(path).encode(text, add_special_tokens=False)``,
+    many times faster.  A text is lowered and its words are parted by arrays of its
+    characters; each word then ends in a space, which stands for the vocabulary's mark of word ends.
+    Texts with characters that Python does not know go through the tokenizer itself.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
+        self.parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
+        letters, vocabulary = byte_letters(), stored["model"]["vocab"]
+        ranks = {bytes(letters[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>"): rank
+                 for token, rank in vocabulary.items() if token not in self.special}
+        self.words = tiktoken.Encoding("word_bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.most_words = most_words
+        of_category = {"L": _LETTER, "N": _DIGIT, "Cn": _UNKNOWN}
+        every = list(map(chr, range(0x110000)))
+        self.kinds = np.array([of_category.get(c, of_category.get(c[0], _OTHER)) for c in map(unicodedata.category, every)], np.uint8)
+        self.kinds[[ord(c) for c in every if c.isspace() and c not in "\x1c\x1d\x1e\x1f"]] = _SPACE
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.most_words:
-                self.clear()
-            self[word] = ids
-        return ids
+    def part_words(self, text: str) -> str | None:
+        """The lowered words of a text, each followed by one space: runs of letters, single digits, runs of other characters.
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join([self[word] for word in (text or "").replace("\n", " ").split(" ")])
+        None if it holds an unknown character.
+        """
+        # A capital sigma is lowered alike wherever it stands.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds = self.kinds[letters]
+        if (kinds == _UNKNOWN).any():
+            return None
+        ends = np.append(kinds[1:] != kinds[:-1], True) | (kinds == _DIGIT)
+        for at in np.nonzero((letters == ord("'")) & (np.append(_SPACE, kinds[:-1]) != _OTHER))[0].tolist():
+            if short := _SHORT.match(text, at):
+                ends[at], ends[short.end() - 1] = False, True
+        ends &= kinds != _SPACE
+        copies = (kinds != _SPACE).astype(np.int64) + ends
+        parted = np.repeat(letters, copies)
+        parted[np.cumsum(copies)[ends] - 1] = ord(" ")
+        return parted.tobytes().decode("utf-32-le", "replace")
+
+    def encode(self, text: str | None) -> np.ndarray:
+        found = [np.zeros(0, np.int64)]
+        for part in self.parts(text or ""):
+            if part in self.special:
+                found.append([self.special[part]])
+            elif (words := self.part_words(part)) is None:
+                found.append(self.tokenizer.encode(part, add_special_tokens=False).ids)
+            elif words:
+                found.append(self.words.encode_to_numpy(words, disallowed_special=()))
+        return np.concatenate(found).astype(self.kind)
 
 
 @lru_cache(maxsize=2)
@@ -150,12 +193,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     the end id only.  Ids must be whole numbers or text.
     """
     kind = load_encoder(tokenizer).kind
-    end = np.array([end_id], kind).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = load_encoder(tokenizer)
         for batch in batches:
-            ids = [words.encode(text.as_py()) + end for text in batch.column("text")]
+            ids = [np.append(words.encode(text.as_py()), kind.type(end_id)).tobytes() for text in batch.column("text")]
             sizes = pa.array([len(i) // kind.itemsize for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], sizes, pa.array(ids, pa.binary())],
                                              ["id", "h1", "h2", "text_key", "n_ids", "ids"])

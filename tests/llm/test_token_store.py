@@ -15,15 +15,17 @@ from hypothesis import strategies as st
 from ridelake.llm import token_store
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+TOKENIZER = tokenizers.Tokenizer.from_file(PATH)
 DOCS = "doc_id long, text string, start string"
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.sampled_from("aZé'sß \n\t ́ İΣ1<|endoftext|>"), st.characters(codec="utf-8"))))
-def test_words_encode_like_the_whole_text(text):
-    words = token_store.load_encoder(PATH)
-    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(words.encode(text), words.kind).tolist() == expected
+@settings(max_examples=1_000, deadline=None)
+@given(st.text(st.one_of(st.sampled_from("aZ'stlvedm \n\t1!\u00e9\u0301\u0130\u03a3\u1e9e\u2028"), st.characters(codec="utf-8"))),
+       st.sampled_from(["", "<|endoftext|>", "it's 'tis ''s"]))
+def test_ids_equal_those_of_the_tokenizer(text, more):
+    text += more + text
+    expected = TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert token_store.load_encoder(PATH).encode(text).tolist() == expected
 
 
 @pytest.mark.parametrize("keys", [0, 1, 2, 1_000, 50_000])
@@ -46,7 +48,7 @@ def test_every_document_is_read_back(spark, scratch_dir):
     frame = spark.createDataFrame(docs, DOCS).repartition(6)
     store = token_store.write_tokens(frame, f"{scratch_dir}/ids", PATH, shard_bytes=2_000)
     assert len(store.files) > 3
-    encode = tokenizers.Tokenizer.from_file(PATH).encode
+    encode = TOKENIZER.encode
     expected = sorted(((n, [*encode(text or "", add_special_tokens=False).ids, 2]) for n, text, _ in docs),
                       key=lambda r: (r[0] is not None, r[0] or 0))
     found = sorted(store.read(frame).collect(), key=lambda r: r["start"])
@@ -61,7 +63,7 @@ def test_every_document_is_read_back(spark, scratch_dir):
 def test_single_keys_and_unknown_keys(spark, scratch_dir):
     docs = made_docs()
     store = token_store.write_tokens(spark.createDataFrame(docs, DOCS), f"{scratch_dir}/ids", PATH, shard_bytes=2_000)
-    encode = tokenizers.Tokenizer.from_file(PATH).encode
+    encode = TOKENIZER.encode
     assert [i.tolist() for i in store.get(12)] == [[*encode(docs[4][1], add_special_tokens=False).ids, 2]]
     assert len(store.get(9)) == 3 and store.get(None)[0].tolist() == [*encode("no id", add_special_tokens=False).ids, 2]
     assert not any(store.get(key) for key in [1, 2, 10_000, -9])
