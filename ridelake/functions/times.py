@@ -51,6 +51,9 @@ def as_wall_clock(c, data_type: str) -> Column:
     if data_type == "timestamp":
         # A zoned instant: keep the reading as the session's wall clock.
         return _col(c).cast("timestamp_ntz")
+    if data_type in ("int", "void"):
+        # Parquet stores a column without any value so; no time is a plain number.
+        return F.lit(None).cast("timestamp_ntz")
     return _col(c).try_cast("timestamp_ntz")
 
 
@@ -65,6 +68,24 @@ def whole_seconds(ts) -> Column:
     return F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)
 
 
+def micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, whatever the session's zone."""
+    t = _col(ts)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def next_minute(ts) -> Column:
+    """Number of the first full minute, counted from 1970-01-01 00:00, that is not before a wall-clock time."""
+    return F.ceil(micros(ts) / F.lit(60_000_000)).cast("long")
+
+
+def minute_time(number) -> Column:
+    """Wall-clock time of a full minute given by its number from 1970-01-01 00:00."""
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(F.floor(_col(number) / 1_440).cast("int"), F.lit(0), F.pmod(_col(number), F.lit(1_440)).cast("int")))
+
+
 def duration_minutes(start, end) -> Column:
     """(whole seconds of end - whole seconds of start) / 60, as a double.
 

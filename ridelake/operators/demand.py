@@ -136,3 +136,24 @@ def average_hourly_demand(df: DataFrame, pickup: str = "tpep_pickup_datetime") -
     rows = totals.select("days", F.posexplode(F.array(*[f"h{h}" for h in range(24)])).alias("pickup_hour", "trip_count"))
     avg = F.when(F.col("days") > 0, F.col("trip_count") / F.col("days")).otherwise(F.lit(0.0))
     return rows.select("pickup_hour", "trip_count", avg.alias("avg_per_day"))
+
+
+SUBTOTAL_LEVELS = ("all", "year", "borough", "zone", "hour")
+
+
+def demand_subtotals(trips: DataFrame, zones: DataFrame, pickup: str = "tpep_pickup_datetime", year: str = "year") -> DataFrame:
+    """Trips at every level from all trips down through year, borough and zone to hour of day.
+
+    ``level`` names what a row counts, so a null borough is told from a subtotal.  The
+    trips are counted once, at the finest level; all others add up these counts.
+    """
+    cells = (trips.groupBy(year, F.col("PULocationID").alias("location"), times.pickup_hour(pickup).alias("pickup_hour"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    lookup = zones.select(F.col("location_id").alias("location"), "borough")
+    names = [year, "borough", "location", "pickup_hour"]
+    # The grouping id has one bit for each column that a subtotal leaves out: 15, 7, 3, 1 and 0.
+    level = F.when(F.col("left_out") == 0, SUBTOTAL_LEVELS[4])
+    for depth, bits in enumerate((15, 7, 3, 1)):
+        level = level.when(F.col("left_out") == bits, SUBTOTAL_LEVELS[depth])
+    return (cells.join(lookup, "location", "left").rollup(*names).agg(F.sum("n").alias("trip_count"), F.grouping_id().alias("left_out"))
+            .select(level.alias("level"), *names, "trip_count"))

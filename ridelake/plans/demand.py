@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import paths, times
-from ridelake.operators import anomalies, cleaning, demand, heatmap, lake, models, zones
+from ridelake.operators import anomalies, cleaning, demand, features, heatmap, lake, models, refresh, zones
 from ridelake.plans.common import (
     DURATION_SQL,
     LIGHT_SQL,
@@ -18,6 +18,7 @@ from ridelake.plans.common import (
     parse_time_sql,
     strict_yellow_features,
 )
+from ridelake.session import job_dir
 from ridelake.sources import tables
 
 
@@ -172,8 +173,37 @@ def trip_speed_profile(spark: SparkSession, base: str) -> DataFrame:
     return zones.trip_speed_profile(strict_yellow_features(spark, base), tables.taxi_zones(spark, base))
 
 
+def refresh_zone_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean pickups per zone and calendar hour, kept current by counting only new and changed monthly files.
+
+    The table and the ledger of counted file versions stay in the job's folder.  A run
+    over unchanged input only lists the tables' files.
+    """
+    def count(trips: DataFrame) -> DataFrame:
+        return (trips.groupBy("source_path", "PULocationID", times.hour_slot("tpep_pickup_datetime").alias("hour_start"))
+                .agg(F.count(F.lit(1)).alias("trip_count")))
+
+    state = refresh.storage_state(spark, *[tables.table_path(base, name) for name in ("yellow_trips", "lake_files")])
+    return refresh.refresh_counts(light_yellow(spark, base), tables.lake_files(spark, base), job_dir(spark, "refresh_zone_demand", base),
+                                  count, state)
+
+
+def demand_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean pickups with subtotals for every year, borough, zone and hour of day."""
+    return demand.demand_subtotals(features.with_folder_year(light_yellow(spark, base)), tables.taxi_zones(spark, base))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
+REFRESH_ZONE_DEMAND_SQL = f"""SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, COUNT(*) AS trip_count
+FROM yellow_trips WHERE {LIGHT_SQL} GROUP BY 1, 2"""
+
+DEMAND_SUBTOTALS_SQL = f"""SELECT CASE GROUPING(year, borough, location, pickup_hour) WHEN 15 THEN 'all' WHEN 7 THEN 'year'
+    WHEN 3 THEN 'borough' WHEN 1 THEN 'zone' ELSE 'hour' END AS level, year, borough, location, pickup_hour, COUNT(*) AS trip_count
+FROM (SELECT {folder_year_sql()} AS year, borough, PULocationID AS location, {hour_sql("tpep_pickup_datetime")} AS pickup_hour
+  FROM yellow_trips LEFT JOIN taxi_zones ON location_id = PULocationID WHERE {LIGHT_SQL})
+GROUP BY ROLLUP (year, borough, location, pickup_hour) HAVING COUNT(*) > 0"""
+
 _P = "tpep_pickup_datetime"
 _HOUR = hour_sql(_P)
 _LIGHT_CELLS = f"""SELECT PULocationID AS location, {_HOUR} AS hour, COUNT(*) AS trip_count

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ridelake job is designed for.  Adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions and turns a
@@ -66,3 +66,13 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/ridelake/{job}/{tag}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write a frame to the shared checkpoint folder and go on from there.
+
+    Later steps read the written rows, so they neither recompute the frame nor
+    see other rows after an executor is lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -13,12 +13,16 @@ files never meet inside one read.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ridelake.functions.paths import named_month
 from ridelake.operators.lake import LAKE_COLUMNS, canonical_trips, union_canonical
 from ridelake.operators.schema_audit import data_files
 
@@ -135,22 +139,47 @@ def _declared_schema(columns) -> str:
     return ", ".join(f"`{c['name']}` {c['type']}" for c in columns)
 
 
+def read_by_schema(spark: SparkSession, locations: Sequence[str], shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parquet tables or files of differing schemas as one table; ``shape`` brings each schema to the common layout.
+
+    Locations with one schema are read together.  A location that cannot be read is
+    an error that names it.
+    """
+    groups: dict[str, list[str]] = {}
+    for location in locations:
+        try:
+            schema = spark.read.parquet(location).schema
+        except (PySparkException, Py4JJavaError) as error:
+            raise ValueError(f"cannot read the Parquet file {location}") from error
+        groups.setdefault(schema.json(), []).append(location)
+    return union_canonical([shape(spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*members))
+                            for schema, members in groups.items()])
+
+
 def read_lake(spark: SparkSession, listing: DataFrame, dataset: str, first: int, last: int,
-              root_name: str = "lake", columns: Sequence[str] = LAKE_COLUMNS) -> DataFrame:
+              root_name: str = "lake", columns: Sequence[str] = LAKE_COLUMNS, month: int | None = None,
+              shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Canonical trips of ``dataset`` from data files in year folders ``first..last``.
 
+    ``month`` keeps only the files named for that month, and ``shape`` brings each
+    schema to another layout than the given canonical ``columns``.  A non-empty data
+    file without a readable footer is an error that names it.
+
     Year folders are chosen from the listing before anything is read.  The
     chosen files are grouped by footer schema on the driver (the groups are
     as many as there are distinct schemas, and Spark needs the file paths
     there to plan any read); each group is read with its own schema.
     """
-    chosen = (data_files(listing, dataset, require_columns=True, lake_root=root_name)
-              .filter(F.col("year").between(first, last))
-              .select("location", F.to_json("columns").alias("fingerprint")))
-    groups = (chosen.groupBy("fingerprint").agg(F.sort_array(F.collect_list("location")).alias("locations"))
-              .collect())
+    files = data_files(listing, dataset, lake_root=root_name).filter(F.col("year").between(first, last))
+    if month is not None:
+        files = files.filter(named_month("path") == month)
+    groups = (files.select("location", F.to_json("columns").alias("fingerprint"))
+              .groupBy("fingerprint").agg(F.sort_array(F.collect_list("location")).alias("locations")).collect())
     if not groups:
         raise ValueError(f"no {dataset} data files in year folders {first}..{last}")
+    for group in groups:
+        if group.fingerprint is None:
+            raise ValueError(f"cannot read the Parquet files {', '.join(group.locations[:10])}")
     parts = []
     for group in sorted(groups, key=lambda g: g.fingerprint):
         footer = json.loads(group.fingerprint)
@@ -158,5 +187,5 @@ def read_lake(spark: SparkSession, listing: DataFrame, dataset: str, first: int,
         qualified_root = first_location[: first_location.rfind(f"/{dataset}/")]
         df = spark.read.schema(_declared_schema(footer)).parquet(*group.locations)
         df = df.withColumn("source_path", relative_path(decoded_file_path(), qualified_root, root_name))
-        parts.append(canonical_trips(df, dataset, columns))
+        parts.append(shape(df) if shape else canonical_trips(df, dataset, columns))
     return union_canonical(parts)

@@ -9,7 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ridelake.columns import CANONICAL_TRIP_COLUMNS
 from ridelake.operators import schema_audit as sa
+from ridelake.operators.history import canonical_history
+from ridelake.plans import history
 from ridelake.sources import lake as lake_source
 
 # Six invented monthly files: (folder year, month, pickup column and type, zone type, passenger type, extra).
@@ -104,3 +107,33 @@ def test_read_lake_chooses_year_folders_first(spark, listing):
     assert {r.year for r in trips.collect()} == {2011, 2014}
     with pytest.raises(ValueError):
         lake_source.read_lake(spark, listing, "yellow", 1990, 1991)
+
+
+def test_history_reads_months_empty_columns_and_names_bad_files(spark, lake_root, tmp_path):
+    listing = lake_source.lake_listing(spark, lake_root)
+    month = lake_source.read_lake(spark, listing, "yellow", 2024, 2024, month=2, shape=canonical_history)
+    assert month.columns == ["year", *CANONICAL_TRIP_COLUMNS, "source_path"]
+    assert {(r.source_path, r.Airport_fee) for r in month.collect()} == {("lake/yellow/2024/yellow_tripdata_2024-02.parquet", None)}
+
+    folder = tmp_path / "lake" / "yellow" / "2020"
+    folder.mkdir(parents=True)
+    empty = pa.table({"tpep_pickup_datetime": pa.nulls(3), "fare_amount": pa.nulls(3), "VendorID": pa.array([1.0, 2.0, None])})
+    pq.write_table(empty, folder / "yellow_tripdata_2020-01.parquet")
+    listing = lake_source.lake_listing(spark, str(tmp_path / "lake"))
+    rows = lake_source.read_lake(spark, listing, "yellow", 2020, 2020, shape=canonical_history).collect()
+    assert [(r.fare_amount, r.tpep_pickup_datetime) for r in rows] == [(None, None)] * 3 and {r.VendorID for r in rows} == {"1", "2", None}
+
+    bad = folder / "yellow_tripdata_2020-02.parquet"
+    bad.write_bytes(b"made-up bytes of an unfinished download")
+    listing = lake_source.lake_listing(spark, str(tmp_path / "lake"))
+    with pytest.raises(ValueError, match="yellow_tripdata_2020-02.parquet"):
+        lake_source.read_lake(spark, listing, "yellow", 2020, 2020, shape=canonical_history)
+    with pytest.raises(ValueError, match="yellow_tripdata_2020-02.parquet"):
+        lake_source.read_by_schema(spark, [str(bad)], canonical_history)
+
+
+def test_history_of_the_tables_by_year_and_month(spark, sf0001):
+    every = history.canonical_trip_history(spark, sf0001).select("source_path").collect()
+    some = history.canonical_trip_history(spark, sf0001, years=[2012, 2023], month=3).select("source_path").collect()
+    wanted = [f"lake/yellow/{y}/yellow_tripdata_{y}-03.parquet" for y in (2012, 2023)]
+    assert len(some) == sum(r.source_path in wanted for r in every) > 0
