@@ -47,19 +47,32 @@ def shortest_runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple
     return high, runs[0], runs[1]
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], most: int = 10_000) -> DataFrame:
+    """Join rows with a written table that has one row for each key and says how many ``times`` rows have it.
+
+    A key that holds over ``1 / most`` of all counted rows is broadcast, so its rows stay
+    where they are.  There are fewer than ``most`` such keys, however many rows there are.
+    """
+    least = (keys.agg(F.sum("times")).first()[0] or 0) / most
+    frequent = F.broadcast(keys.where(F.col("times") > least))
+    return rows.join(frequent, on).unionByName(
+        rows.join(frequent.select(*on), on, "left_anti").join(keys.where(F.col("times") <= least), on))
+
+
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """Runs of lines with at least ``min_words`` words that occurred before: ``id, text_key, spans``.
+    """Runs of lines with at least ``min_words`` words that occurred before: ``id, text_key, spans, firsts``.
 
     ``spans`` lists first and last line numbers, from 0.  Documents are ordered
     by id and text; the first occurrence of a run is never listed.  Runs may
-    overlap and lie in one document.
+    overlap and lie in one document.  ``firsts`` lists the first occurrences that
+    overlap a later one of the same run, as in a line repeated many times.
     """
     words = F.regexp_count("line", F.lit(r"\S+"))
     lines = cut(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                             F.posexplode(F.split(text_col, "\n")).alias("n", "line"))
                 .select("id", "text_key", "n", F.xxhash64("line").alias("line"), words.alias("words")))
-    common = lines.groupBy("line").agg(F.count("*").alias("times")).where("times > 1").select("line")
-    sequences = (lines.join(common, "line").groupBy(*_DOC)
+    common = cut(lines.groupBy("line").agg(F.count("*").alias("times")).where("times > 1"))
+    sequences = (join_counted(lines, common, ["line"]).groupBy(*_DOC)
                  .agg(F.array_sort(F.collect_set(F.struct("n", "line", "words"))).alias("lines"))
                  .where(F.aggregate("lines", F.lit(0), lambda total, x: total + x["words"]) >= min_words)
                  .select(*_DOC, *[F.col(f"lines.{c}").alias(c) for c in ("n", "line", "words")]))
@@ -93,17 +106,20 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if width <= longest:
             state = _next_ranks(state, width)
     if not runs:
-        return docs.sparkSession.createDataFrame([], f"id {key}, text_key long, spans array<struct<start:int,stop:int>>")
+        return docs.sparkSession.createDataFrame([], f"id {key}, text_key long, spans array<struct<start:int,stop:int>>, firsts array<struct<start:int,stop:int>>")
     found = runs[0]
     for more in runs[1:]:
         found = found.union(more)
     # Each of the unioned tables has as many partitions as a shuffle; together they need no more.
     found = found.coalesce(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    place = F.struct("id", "text_key", "start")
+    place = F.struct("id", "text_key", "start", "stop")
     interval = ["length", "head", "tail"]
-    firsts = found.groupBy(*interval).agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept < last")
-    return (found.join(firsts.select(*interval, "kept"), interval).where(place > F.col("kept"))
-            .groupBy(*_DOC).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    kept = cut(found.groupBy(*interval).agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.count("*").alias("times"))
+               .where("kept < last").drop("last"))
+    later = join_counted(found, kept, interval).where(place > F.col("kept"))
+    overlaps = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("text_key") == F.col("kept.text_key")) & (F.col("start") <= F.col("kept.stop"))
+    return later.groupBy(*_DOC).agg(F.collect_set(F.struct("start", "stop")).alias("spans"),
+                                    F.collect_set(F.when(overlaps, F.struct("kept.start", "kept.stop"))).alias("firsts"))
 
 
 def _next_ranks(state: DataFrame, width: int) -> DataFrame:
@@ -116,8 +132,8 @@ def _next_ranks(state: DataFrame, width: int) -> DataFrame:
              .where(f"a is not null and at + {width} <= high[at]")
              .selectExpr(*_DOC, "at", "a", f"rank[at + {half}] as b").where("b is not null"))
     order = (pairs.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 1")
-             .orderBy("a", "b").select("a", "b", F.monotonically_increasing_id().alias("rank")))
-    ranks = (pairs.join(cut(order), ["a", "b"]).groupBy(*_DOC)
+             .orderBy("a", "b").withColumn("rank", F.monotonically_increasing_id()))
+    ranks = (join_counted(pairs, cut(order), ["a", "b"]).groupBy(*_DOC)
              .agg(F.map_from_entries(F.collect_list(F.struct("at", "rank"))).alias("ranks"))
              .withColumnsRenamed({"id": "of_id", "text_key": "of_text"}))
     return cut(state.join(ranks, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_text")))
@@ -129,17 +145,22 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Documents without the later copies of repeated runs of lines.
 
     Every run of lines that has at least ``min_words`` words and occurred before,
-    in this or another document by order of id, is deleted whole.  Adds
-    ``lines_removed``; other columns stay.  A text that loses all its lines is
-    empty, a null text stays null, and rows with equal id and text count as one
-    document and get the same result.
+    in this or another document by order of id, is deleted whole.  Where a run overlaps
+    its own first occurrence, as in a line repeated many times, that one stays whole.  Adds
+    ``lines_removed``, in place of an earlier column of that name; other columns stay.
+    A text that loses all its lines is empty, a null text stays null, and rows with
+    equal id and text count as one document and get the same result.
     """
-    spans = repeated_runs(docs, id_col, text_col, min_words).toDF("_run_id", "_run_text", "_runs")
-    same = F.col(id_col).eqNullSafe(F.col("_run_id")) & (F.xxhash64(text_col) == F.col("_run_text"))
-    lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda line, i: ~F.exists("_runs", lambda run: i.between(run["start"], run["stop"])))
-    found = F.col("_runs").isNotNull()
-    return (docs.join(spans, same, "left").withColumn("_kept", F.when(found, kept))
-            .withColumn("lines_removed", F.when(found, F.size(lines) - F.size("_kept")).otherwise(0))
-            .withColumn(text_col, F.when(found, F.array_join("_kept", "\n")).otherwise(F.col(text_col)))
-            .drop("_run_id", "_run_text", "_runs", "_kept"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text, found = F.col("row")[text_col], F.col("spans").isNotNull()
+    same = F.col("row")[id_col].eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_key"))
+    lines = F.split(text, "\n")
+
+    def within(i, runs):
+        return F.exists(runs, lambda run: i.between(run["start"], run["stop"]))
+
+    kept = F.filter(lines, lambda line, i: ~within(i, "spans") | within(i, "firsts"))
+    joined = rows.join(repeated_runs(docs, id_col, text_col, min_words), same, "left").select("row", "spans", F.when(found, kept).alias("kept"))
+    others = [F.when(found, F.array_join("kept", "\n")).otherwise(text).alias(c) if c == text_col else F.col("row")[c].alias(c)
+              for c in docs.columns if c != "lines_removed"]
+    return joined.select(*others, F.when(found, F.size(lines) - F.size("kept")).otherwise(0).alias("lines_removed"))
