@@ -7,9 +7,8 @@ neighbouring equal stretches fold into a repeated group, and what only one side
 has becomes optional.  Classes and ids that only one page has are left out of the
 tags.  The slots select the text: all that pages mark as main, and what lies in
 slots that are content on most pages without such a mark, but never menus,
-adverts or other page furniture.  Outside a
-marked main region, text that most differing pages of the host show is left out
-too.  A page that its wrapper does not match is read by the same rules for
+adverts or other page furniture.  Outside a marked main region, text that most
+differing pages of the host show before or after their own text is left out too.  A page that its wrapper does not match is read by the same rules for
 furniture and regions, without slots.
 """
 
@@ -21,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.common import cut
 
-_PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
+# A quotation mark opens a quotation only right after an equals sign.
+_PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|([^<]+|<)",
                      re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements whose content is never text of the page.
-_RAW = frozenset("script style noscript template textarea svg math iframe object title select button".split())
+_RAW = frozenset("script style noscript template textarea svg annotation iframe object title select button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text; all others part blocks.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                    "span strike strong sub sup time tt u var wbr".split())
+                    "span strike strong sub sup time tt u var wbr math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup "
+                    "msubsup munder mover munderover".split())
 # Elements, and whole names in class, id or role, that mark page furniture.  Names that only
 # hold such a word, such as "right-sidebar" or "comments-open", often tell of a page's layout.
 _FURNITURE = frozenset("nav header footer aside form menu dialog head".split())
@@ -44,6 +46,10 @@ _FURNITURE_NAMES = re.compile(
     r"(?<!\S)(?:site-)?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|header|footer|side-?bar|aside|cookie\w*|consent|"
     r"notice|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|breadcrumbs?|pagination|"
     r"widget|toolbar|masthead|complementary|contentinfo|search)(?:-(?:area|list|box|bar|links|buttons))?(?!\S)", re.IGNORECASE)
+# Words that mark furniture as a part of a name too, as in "comment-thread", and those that then tell of a layout.
+_FURNITURE_PARTS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo nav navigation navbar menu sidebar cookie cookies comment "
+                             "comments newsletter breadcrumb breadcrumbs pagination footer social related".split())
+_LAYOUT_PARTS = frozenset("no has with without open closed".split())
 # Elements that hold the page's text whatever their names, and those that head an article inside one.
 _NEVER_FURNITURE = frozenset("html body main article".split())
 _HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
@@ -67,12 +73,36 @@ class Page:
     main: list[bool] = field(default_factory=list)
 
 
+@lru_cache(maxsize=10_000)
+def furniture_names(names: str) -> frozenset[str]:
+    """Those of some classes, ids and roles that mark page furniture."""
+    found = {m[0].lower() for m in _FURNITURE_NAMES.finditer(names)}
+    for name in names.lower().split():
+        parts = set(re.split("[-_]+", name))
+        if len(parts) > 1 and parts & _FURNITURE_PARTS and not parts & _LAYOUT_PARTS:
+            found.add(name)
+    return frozenset(found)
+
+
 def read_page(source: str | None) -> Page:
     """Part a whole page into block tags and text blocks with decoded references and single spaces."""
     page, text = Page(), []
     # Name, in furniture, in main region, and whether it lies inside a line.  Of the inline
     # elements only furniture, and those of the same name inside it, are kept here.
     open_tags: list[tuple[str, bool, bool, bool]] = []
+    open_names: Counter[str] = Counter()
+
+    def start(*tag) -> None:
+        open_tags.append(tag)
+        open_names[tag[0]] += 1
+
+    def end(depth: int) -> None:
+        open_names.subtract(tag[0] for tag in open_tags[depth:])
+        del open_tags[depth:]
+
+    def innermost(name: str) -> int:
+        """Place of the innermost open element of a name, which is open."""
+        return next(d for d in range(len(open_tags) - 1, -1, -1) if open_tags[d][0] == name)
 
     def outer() -> int:
         """Place of the innermost open block element, or -1."""
@@ -90,12 +120,13 @@ def read_page(source: str | None) -> Page:
             page.main.append(main)
 
     source, at = source or "", 0
-    while match := _PIECES.match(source, at):
+    last = source.rfind(">")
+    while match := _PIECES.match(source, at) if at <= last else None:
         at = match.end()
         closing, name, rest, words = match.groups()
         if open_tags and open_tags[-1][0] == "head" and (words.strip() if words is not None else name and name.lower() not in _IN_HEAD):
             if not (closing and name.lower() == "head"):
-                open_tags.pop()
+                end(len(open_tags) - 1)
         if words is not None:
             if not (open_tags and open_tags[-1][3]):  # a share link or advert inside a line is left out of it
                 text.append(words)
@@ -105,48 +136,65 @@ def read_page(source: str | None) -> Page:
         name = name.lower()
         if name in _RAW and not closing:
             if not rest.endswith("/"):
-                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
+                close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(source, at)
+                at = close.end() if close else len(source)
             continue
         inline = name in _INLINE
         if name == "br":
             text.append(" ")
         names = " ".join(filter(None, (g for m in _NAMES.finditer(rest) for g in m.groups()))) if rest else ""
         if inline:
-            depth = next((d for d in range(len(open_tags) - 1, -1, -1) if open_tags[d][0] == name), None)
-            if closing and depth is not None:
+            if closing and open_names[name]:
+                depth = innermost(name)
                 if outer() > depth:
                     end_block()
-                del open_tags[depth:]
-            elif not closing and name not in _VOID and (depth is not None or _FURNITURE_NAMES.search(names)):
-                open_tags.append((name, True, bool(open_tags) and open_tags[-1][2], True))
+                end(depth)
+            elif not closing and name not in _VOID and (open_names[name] or furniture_names(names)):
+                start(name, True, bool(open_tags) and open_tags[-1][2], True)
             continue
         end_block()
         if closing:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == name:
-                    del open_tags[depth:]
-                    break
-            else:
+            if not open_names[name]:
                 continue
+            end(innermost(name))
             if name not in _CLOSED_BY:  # pages may leave those ends out
                 page.tags.append(f"/{name}")
             continue
         while (depth := outer()) >= 0 and name in _CLOSED_BY.get(open_tags[depth][0], ()):
-            del open_tags[depth:]
+            end(depth)
         page.tags.append(f"{name} {names}".strip())
         if name not in _VOID and not rest.endswith("/"):
             _, furniture, main, _ = open_tags[-1] if open_tags else ("", False, False, False)
             main = main or name in _MAIN or "main" in names.lower().split()
             # An article's own heading is part of it.
             if name not in _NEVER_FURNITURE and not (main and name in _HEADINGS):
-                marks = {m[0].lower() for m in _FURNITURE_NAMES.finditer(names)} - ({"header"} if main else set())
+                marks = furniture_names(names) - ({"header"} if main else set())
                 furniture = furniture or name in _FURNITURE or bool(marks)
-            open_tags.append((name, furniture, main, False))
+            start(name, furniture, main, False)
+    rest = source[at:].partition("<!--")[0]  # no tag ends here
+    if rest.strip() and open_tags and open_tags[-1][0] == "head":
+        end(len(open_tags) - 1)
+    if not (open_tags and open_tags[-1][3]):
+        text.append(rest)
     end_block()
     return page
 
 
+def standing_texts(pages: list[Page]) -> frozenset[str]:
+    """Texts that most of some differing pages show around their own text, never within it.
+
+    Headings may recur in every article, so they are none.
+    """
+    seen = Counter(text for page in pages for text in set(page.blocks))
+    recurring = {text for text, n in seen.items() if n > 1 and 2 * n > len(pages)}
+    within: set[str] = set()
+    for page in pages:
+        own = [n for n, (text, good) in enumerate(zip(page.blocks, plain_content(page))) if good and text not in recurring]
+        within.update(page.blocks[own[0]:own[-1]] if own else page.blocks)
+        within.update(text for text, slot in zip(page.blocks, page.slots) if slot and page.tags[slot - 1].split()[0] in _HEADINGS)
+    return frozenset(recurring - within)
+
+
 def fold(atoms: list[str], longest: int = 24) -> list[str]:
     """Replace stretches that repeat at once by one repeated group, the shortest stretches first."""
     for size in range(1, longest + 1):
@@ -246,8 +294,7 @@ def infer_wrapper(sources: list[str | None]) -> Wrapper:
                 merged += [[a, True] for a, _ in parts[i:j]] + [[a, True] for a in atoms[k:end]]
         parts = merged
     pattern = "".join(f"({atom}){'?+' if optional else ''}" for atom, optional in parts)
-    seen = Counter(text for page in differing for text in set(page.blocks))
-    constant = frozenset(t for t, n in seen.items() if len(differing) >= 4 and 2 * n > len(differing))
+    constant = standing_texts(differing)
     votes = [[0, 0] for _ in parts]
     expression = re.compile(pattern)
     for page, stream in zip(pages, streams):
