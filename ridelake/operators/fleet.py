@@ -82,3 +82,23 @@ def near_repeats(trips: DataFrame, pickup: str = "tpep_pickup_datetime", dropoff
     found = (rows.join(near, "_id", "left").withColumn("near_copies", F.coalesce("near_copies", F.lit(0)).cast("bigint"))
              .withColumn("exact_copies", F.col("_rows") - 1).where("near_copies > 0 or exact_copies > 0"))
     return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).select(*trips.columns, "exact_copies", "near_copies")
+
+
+def distance_outliers(trips: DataFrame, distance: str = "trip_distance", spread: int = 3, least_trips: int = 10) -> DataFrame:
+    """Trips whose distance lies far outside the middle half of those between the same two zones.
+
+    Adds ``pair_trips, q1_distance, q3_distance``.  Distances are compared in whole
+    hundredths of a mile.  They are counted per pair and distance first, so the quartiles
+    are exact and a busy pair has no more rows to sort than it has different distances.
+    """
+    pair = ["PULocationID", "DOLocationID"]
+    hundredths = F.round(F.col(distance) * 100).cast("bigint")
+    running, whole = Window.partitionBy(*pair).orderBy("d"), Window.partitionBy(*pair)
+    counts = (trips.groupBy(*pair, hundredths.alias("d")).agg(F.count(F.lit(1)).alias("n"))
+              .select(*pair, "d", F.sum("n").over(running).alias("upto"), F.sum("n").over(whole).alias("pair_trips")))
+    quartiles = (counts.where(F.col("pair_trips") >= least_trips).groupBy(*pair, "pair_trips")
+                 .agg(*[F.min(F.when(F.col("upto") * 4 >= F.col("pair_trips") * quarter, F.col("d"))).alias(name)
+                        for quarter, name in ((1, "q1"), (3, "q3"))]))
+    far = (F.col("q3") - F.col("q1")) * spread
+    return (trips.join(quartiles, pair).where((hundredths > F.col("q3") + far) | (hundredths < F.col("q1") - far))
+            .select(*trips.columns, "pair_trips", (F.col("q1") / 100).alias("q1_distance"), (F.col("q3") / 100).alias("q3_distance")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.columns import CANONICAL_TRIP_COLUMNS, DROPOFF_CANDIDATES, PICKUP_CANDIDATES
@@ -68,3 +68,49 @@ def backfill_zones(trips: DataFrame, longitude: str = "pickup_longitude", latitu
     rest = trips.where(~missing)
     return (found.withColumn("zone_origin", F.when(F.col(zone).isNull(), "none").otherwise("nearest"))
             .unionByName(rest.withColumn("zone_origin", F.when(F.col(zone).isNull(), "none").otherwise("given"))))
+
+
+def file_value_summaries(history: DataFrame, k: int = 800) -> DataFrame:
+    """``source_path, year, measure, rows, value_count, sketch``: each measure's values per file.
+
+    The quantile sketches have a bounded size and can be merged, so no later report has
+    to read the file again.  Nulls and NaN are rows without a value.
+    """
+    def summary(measure):
+        value = F.when(~F.isnan(measure), F.col(measure))
+        return F.struct(F.lit(measure).alias("measure"), F.count(F.lit(1)).alias("rows"), F.count(value).alias("value_count"),
+                        F.kll_sketch_agg_double(value, F.lit(k)).alias("sketch"))
+
+    summaries = history.groupBy("source_path", "year").agg(F.array(*[summary(m) for m in MEASURES]).alias("summaries"))
+    return summaries.select("source_path", "year", F.inline("summaries"))
+
+
+def yearly_value_summaries(files: DataFrame) -> DataFrame:
+    """The summaries of all files of a year merged into one for each measure."""
+    return (files.groupBy("measure", "year")
+            .agg(F.sum("rows").alias("rows"), F.sum("value_count").alias("value_count"),
+                 F.kll_merge_agg_double(F.when(F.col("value_count") > 0, F.col("sketch"))).alias("sketch")))
+
+
+def value_drift(years: DataFrame, steps: int = 200) -> DataFrame:
+    """How far each measure's values moved from one year to the next.
+
+    ``drift`` is the greatest difference, over all numbers, between the shares of both
+    years' values that are at most that number.  It is read at ``steps`` quantiles of each
+    year, which misses a share of ``1 / steps`` at most.
+    """
+    before = Window.partitionBy("measure").orderBy("year")
+    pairs = years.select("*", F.lag("year").over(before).alias("previous_year"), F.lag("value_count").over(before).alias("previous_count"),
+                         F.lag("sketch").over(before).alias("previous"))
+    ranks = F.array(*[F.lit(n / steps) for n in range(1, steps + 1)])
+    both = (F.col("value_count") > 0) & (F.col("previous_count") > 0)
+    pairs = pairs.select("*", *[F.when(both, F.kll_sketch_get_quantile_double(sketch, ranks)).alias(name)
+                                for sketch, name in (("sketch", "own"), ("previous", "earlier"))])
+
+    def at_most(quantiles, value):
+        """How many of a year's quantiles are at most a value: its share, in steps."""
+        return F.size(F.filter(quantiles, lambda q: q <= value))
+
+    apart = F.transform(F.array_distinct(F.concat("own", "earlier")), lambda v: F.abs(at_most("own", v) - at_most("earlier", v)) / steps)
+    return pairs.select("measure", "year", "previous_year", "value_count", (1 - F.col("value_count") / F.col("rows")).alias("missing_share"),
+                        F.array_max(apart).alias("drift"))

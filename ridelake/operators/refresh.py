@@ -54,11 +54,18 @@ def storage_state(spark: SparkSession, *paths: str) -> str:
     return f"{seen['n']}:{seen['hash']}"
 
 
+def add_counts(counts: DataFrame) -> DataFrame:
+    """One row for each combination of the grouping columns, whichever files its trips came from."""
+    keys = [c for c in counts.columns if c not in ("source_path", "trip_count")]
+    return counts.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"))
+
+
 def refresh_counts(trips: DataFrame, listing: DataFrame, folder: str, count: Callable[[DataFrame], DataFrame],
-                   state: str | None = None, most_runs: int = 24, most_paths: int = 1_000) -> DataFrame:
+                   state: str | None = None, combine: Callable[[DataFrame], DataFrame] = add_counts, most_runs: int = 24, most_paths: int = 1_000) -> DataFrame:
     """Bring the table in ``folder`` up to date and return it whole.
 
-    ``count`` turns trips into ``source_path``, grouping columns and ``trip_count``.  A file is the trips with one
+    ``count`` turns trips into ``source_path``, grouping columns and ``trip_count``, or into
+    other summaries of each file if ``combine`` can make the table from those.  A file is the trips with one
     ``source_path``.  It is counted if it is new, if ``listing`` (``path, modified_at``)
     does not have it, or if it changed since it was last counted; the counts of vanished
     files go.  With an unchanged ``state``, a text that names the input's version, no trip
@@ -106,8 +113,7 @@ def refresh_counts(trips: DataFrame, listing: DataFrame, folder: str, count: Cal
     else:
         counts.write.parquet(f"{folder}/counts/{run}")
         ledger_name = run
-    keys = [c for c in counts.columns if c not in ("source_path", "trip_count")]
-    table = counts_of([*kept, run]).groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"))
+    table = combine(counts_of([*kept, run]))
     table.write.parquet(f"{folder}/table/{run}")
     commit = {"number": last["number"] + 1 if last else 1, "run": run, "ledger": ledger_name, "state": state,
               "schema": table.schema.json()}

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.functions import times
 from ridelake.operators import cleaning, fleet, flow
-from ridelake.plans.common import STRICT_SQL, cut_micros_sql, light_yellow, nan_sql
+from ridelake.plans.common import LIGHT_SQL, STRICT_SQL, cut_micros_sql, light_yellow, nan_sql
 from ridelake.sources import tables
 
 
@@ -36,6 +35,13 @@ def near_duplicate_trips(spark: SparkSession, base: str) -> DataFrame:
         "source_path", "exact_copies", "near_copies")
 
 
+def distance_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Light-clean yellow trips whose recorded distance is far out of line with other trips between the same zones."""
+    trips = light_yellow(spark, base).select("tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "source_path")
+    found = fleet.distance_outliers(trips)
+    return found.select(*trips.columns[:-1], "pair_trips", "q1_distance", "q3_distance", "source_path")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 TAXIS_ON_ROAD_SQL = f"""WITH trips AS (SELECT epoch_us(tpep_pickup_datetime) AS a, epoch_us(tpep_dropoff_datetime) AS b
@@ -62,3 +68,12 @@ near AS (SELECT a.id, SUM(b.n) AS copies FROM points a JOIN points b ON a.PULoca
 SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance, total_amount, source_path,
   n - 1 AS exact_copies, CAST(coalesce(copies, 0) AS BIGINT) AS near_copies
 FROM points LEFT JOIN near USING (id), unnest(generate_series(1, n)) WHERE n > 1 OR copies > 0"""
+
+
+DISTANCE_OUTLIERS_SQL = f"""WITH trips AS (SELECT *, CAST(round(trip_distance * 100) AS BIGINT) AS d FROM yellow_trips WHERE {LIGHT_SQL}),
+placed AS (SELECT *, row_number() OVER (PARTITION BY PULocationID, DOLocationID ORDER BY d) AS place,
+  COUNT(*) OVER (PARTITION BY PULocationID, DOLocationID) AS n FROM trips),
+quartiles AS (SELECT PULocationID, DOLocationID, n, MIN(d) FILTER (WHERE place = (n + 3) // 4) AS q1, MIN(d) FILTER (WHERE place = (3 * n + 3) // 4) AS q3
+  FROM placed WHERE n >= 10 GROUP BY ALL)
+SELECT tpep_pickup_datetime, PULocationID, DOLocationID, trip_distance, n AS pair_trips, q1 / 100 AS q1_distance, q3 / 100 AS q3_distance, source_path
+FROM trips JOIN quartiles USING (PULocationID, DOLocationID) WHERE d > q3 + 3 * (q3 - q1) OR d < q1 - 3 * (q3 - q1)"""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import paths
-from ridelake.operators import history
+from ridelake.operators import history, refresh
 from ridelake.plans.common import folder_year_sql, nan_sql, parse_time_sql
+from ridelake.session import job_dir
 from ridelake.sources import tables
 from ridelake.sources.lake import read_by_schema
 
@@ -35,6 +36,14 @@ def legacy_zone_backfill(spark: SparkSession, base: str) -> DataFrame:
     return filled.select("pickup_datetime", "PULocationID", "zone_origin", "source_path")
 
 
+def yearly_value_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each trip measure's values moved from one year to the next, from summaries kept for every monthly file."""
+    state = refresh.storage_state(spark, *[tables.table_path(base, name) for name in ("legacy_trips", "yellow_trips", "lake_files")])
+    years = refresh.refresh_counts(canonical_trip_history(spark, base), tables.lake_files(spark, base), job_dir(spark, "yearly_value_drift", base),
+                                   history.file_value_summaries, state, combine=history.yearly_value_summaries)
+    return history.value_drift(years)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 CANONICAL_TRIP_HISTORY_SQL = f"""SELECT {folder_year_sql()} AS year, {parse_time_sql("pickup_datetime")} AS tpep_pickup_datetime,
@@ -66,3 +75,18 @@ nearest AS (SELECT id, arg_min(zone, struct_pack(far := pow(sin(radians(y - pick
 SELECT pickup_datetime, coalesce(PULocationID, zone) AS PULocationID,
   CASE WHEN PULocationID IS NOT NULL THEN 'given' WHEN zone IS NOT NULL THEN 'nearest' ELSE 'none' END AS zone_origin, source_path
 FROM trips LEFT JOIN nearest USING (id)"""
+
+
+# Exact, where the job works from sketches.
+YEARLY_VALUE_DRIFT_SQL = f"""WITH long AS (UNPIVOT (SELECT year, {", ".join(f"coalesce({m}, 'NaN'::DOUBLE) AS {m}" for m in history.MEASURES)}
+    FROM ({CANONICAL_TRIP_HISTORY_SQL})) ON {", ".join(history.MEASURES)} INTO NAME measure VALUE value),
+years AS (SELECT measure, year, COUNT(*) AS n, COUNT(*) FILTER (WHERE NOT {nan_sql("value")}) AS value_count,
+  lag(year) OVER (PARTITION BY measure ORDER BY year) AS previous_year FROM long GROUP BY 1, 2),
+present AS (SELECT measure, year, value, COUNT(*) AS n FROM long WHERE NOT {nan_sql("value")} GROUP BY ALL),
+pairs AS (SELECT y.measure, y.year, p.value, SUM(CASE WHEN p.year = y.year THEN p.n ELSE 0 END) AS a,
+    SUM(CASE WHEN p.year = y.previous_year THEN p.n ELSE 0 END) AS b
+  FROM years y JOIN present p ON p.measure = y.measure AND p.year IN (y.year, y.previous_year) GROUP BY ALL),
+shares AS (SELECT measure, year, SUM(a) OVER upto / SUM(a) OVER whole AS a, SUM(b) OVER upto / SUM(b) OVER whole AS b
+  FROM pairs WINDOW upto AS (PARTITION BY measure, year ORDER BY value), whole AS (PARTITION BY measure, year)),
+drifts AS (SELECT measure, year, MAX(abs(a - b)) FILTER (WHERE NOT isnan(a) AND NOT isnan(b)) AS drift FROM shares GROUP BY ALL)
+SELECT measure, year, previous_year, value_count, 1 - value_count / n AS missing_share, drift FROM years LEFT JOIN drifts USING (measure, year)"""
