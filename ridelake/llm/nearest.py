@@ -51,7 +51,7 @@ def tile_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-            query_rows: int = 1_024, candidate_rows: int = 8_192) -> DataFrame:
+            query_rows: int = 16_384, candidate_rows: int = 8_192) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's k nearest candidates by Euclidean distance.
 
     All candidates are searched and the result is exact.  A candidate with the
