@@ -35,7 +35,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import cut
 from ridelake.llm.packing import byte_letters
 from ridelake.sources.lake import file_system_of
 
@@ -185,38 +184,35 @@ def write_shard(folder: str, batches: Iterator[pa.RecordBatch], kind: np.dtype)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2,
-                 shard_bytes: int = 256 << 20) -> TokenStore:
+                 shard_bytes: int = 128 << 20) -> TokenStore:
     """Write the ids of every document, each followed by ``end_id``, into a new store in ``folder``.
 
-    Documents are in ascending order of id, null first; rows with one id lie side by
-    side, ordered by a hash of their text, and share a key.  Null and empty texts have
-    the end id only.  Ids must be whole numbers or text.
+    ``docs`` should be a stored table, since it is read for its size, for the shards' key
+    ranges and for its texts.  Each shard takes about ``shard_bytes`` of text, which only
+    its own task encodes.  Documents are in ascending order of id, null first; rows with
+    one id lie side by side, ordered by a hash of their text, and share a key.  Null and
+    empty texts have the end id only.  Ids must be whole numbers or text.
     """
     kind = load_encoder(tokenizer).kind
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    shards = max(1, -(-size // shard_bytes), min(docs.sparkSession.sparkContext.defaultParallelism, size >> 20))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = load_encoder(tokenizer)
-        for batch in batches:
-            ids = [np.append(words.encode(text.as_py()), kind.type(end_id)).tobytes() for text in batch.column("text")]
-            sizes = pa.array([len(i) // kind.itemsize for i in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], sizes, pa.array(ids, pa.binary())],
-                                             ["id", "h1", "h2", "text_key", "n_ids", "ids"])
-
-    key = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), *key_hashes(F.col(id_col)), F.xxhash64(text_col).alias("text_key"),
-                       F.col(text_col).alias("text"))
-    encoded = cut(rows.mapInArrow(encode, f"id {key}, h1 long, h2 long, text_key long, n_ids long, ids binary"))
-    size = (encoded.agg(F.sum("n_ids")).first()[0] or 0) * kind.itemsize
-    shards = max(1, -(-size // shard_bytes), min(docs.sparkSession.sparkContext.defaultParallelism, size >> 20))
-    order = ["id", "text_key", "place"]
+        ids = [np.append(words.encode(text.as_py()), kind.type(end_id)) for text in batch.column("text")]
+        return pa.RecordBatch.from_pydict({**{name: batch.column(name) for name in ("id", "h1", "h2")},
+                                           "n_ids": pa.array(map(len, ids), pa.int64()), "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = write_shard(folder, batches, kind)
+        made = write_shard(folder, map(encode, batches), kind)
         if made:
             yield pa.RecordBatch.from_pydict({"shard": [TaskContext.get().partitionId()], "made": [json.dumps(made)]})
 
-    written = (encoded.withColumn("place", F.monotonically_increasing_id()).repartitionByRange(shards, *order)
-               .sortWithinPartitions(*order).mapInArrow(write, "shard long, made string").collect())
+    order = ["id", "text_key", "place"]
+    rows = docs.select(F.col(id_col).alias("id"), *key_hashes(F.col(id_col)), F.xxhash64(text_col).alias("text_key"),
+                       F.monotonically_increasing_id().alias("place"), F.col(text_col).alias("text"))
+    written = (rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+               .mapInArrow(write, "shard long, made string").collect())
     fs, root = file_system_of(folder)
     fs.create_dir(root, recursive=True)
     with fs.open_output_stream(f"{root}/{_MANIFEST}") as out:
