@@ -57,14 +57,6 @@ def in_year_folder_range(path, dataset: str, first: int, last: int,
     return p.startswith(prefix) & F.substr(p, F.lit(len(prefix) + 1), F.lit(5)).isin(*folders)
 
 
-def folder_dataset(path, lake_root: str = DEFAULT_LAKE_ROOT) -> Column:
-    """Dataset folder of ``<root>/<dataset>/...``."""
-    return F.nullif(F.regexp_extract(_col(path), rf"^{lake_root}/([^/]+)/", 1), F.lit(""))
-
-
-def file_name(path) -> Column:
-    """Last path segment."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
 
 
 def _named_parts(path):

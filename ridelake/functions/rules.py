@@ -19,16 +19,6 @@ DEFAULT_MAX_MINUTES = 360
 STRICT_RULES = ("C1", "C2", "C3", "C4", "C5", "C6")
 ALL_RULES = STRICT_RULES + ("C7",)
 
-RULE_DESCRIPTIONS = {
-    "C1": "both times are present",
-    "C2": "drop-off is strictly after pickup",
-    "C3": "trip distance is positive",
-    "C4": "passenger count is zero or more",
-    "C5": "total amount is zero or more",
-    "C6": "duration lies in (0, max_minutes]",
-    "C7": "passenger count and distance are present and not NaN",
-}
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -90,10 +90,6 @@ def top_locations(totals: DataFrame, k: int = 40) -> DataFrame:
     return _ordered_rank(totals, order, k).select("rank", "location", "total_trips")
 
 
-def keep_top_locations(cells: DataFrame, top: DataFrame) -> DataFrame:
-    """Cells whose location is among ``top``'s locations (a semi join on k keys)."""
-    return cells.join(top.select("location"), "location", "left_semi")
-
 
 def weekday_hour_demand(df: DataFrame, pickup: str = "tpep_pickup_datetime") -> DataFrame:
     """Trips per (weekday 1 = Sunday .. 7 = Saturday, hour of day)."""
