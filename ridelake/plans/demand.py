@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import paths, times
-from ridelake.operators import anomalies, cleaning, demand, features, heatmap, lake, models, refresh, zones
+from ridelake.operators import anomalies, cleaning, demand, features, heatmap, lake, models, refresh, training, zones
 from ridelake.plans.common import (
     DURATION_SQL,
     LIGHT_SQL,
@@ -15,8 +15,10 @@ from ridelake.plans.common import (
     hour_sql,
     light_yellow,
     nan_sql,
+    output_path,
     parse_time_sql,
     strict_yellow_features,
+    write_table,
 )
 from ridelake.session import job_dir
 from ridelake.sources import tables
@@ -193,8 +195,26 @@ def demand_subtotals(spark: SparkSession, base: str) -> DataFrame:
     return demand.demand_subtotals(features.with_folder_year(light_yellow(spark, base)), tables.taxi_zones(spark, base))
 
 
+def demand_training_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table that a demand forecast learns from: pickups per zone and hour beside those an hour, a day and a week before."""
+    found = training.demand_with_lags(light_yellow(spark, base), training.covered_months(tables.yellow_trips(spark, base)))
+    return write_table(found, output_path(spark, "demand_training_table", base, "hours"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
+DEMAND_TRAINING_TABLE_SQL = f"""WITH months AS (SELECT DISTINCT strptime(regexp_extract(source_path, '_([0-9]{{4}}-[0-9]{{2}})[.]parquet$', 1), '%Y-%m') AS month
+  FROM yellow_trips),
+hours AS (SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS slot, COUNT(*) AS n FROM yellow_trips WHERE {LIGHT_SQL} GROUP BY ALL),
+slots AS (SELECT DISTINCT zone, slot + to_hours(lag) AS slot FROM hours, unnest([0, 1, 24, 168]) AS l(lag)),
+looked AS (SELECT s.zone, s.slot, coalesce(h0.n, 0) AS n,
+  {", ".join(f"CASE WHEN date_trunc('month', s.slot - to_hours({h})) IN (SELECT month FROM months) THEN coalesce(h{h}.n, 0) END AS lag_{h}h" for h in (1, 24, 168))}
+  FROM slots s LEFT JOIN hours h0 ON h0.zone = s.zone AND h0.slot = s.slot
+  {" ".join(f"LEFT JOIN hours h{h} ON h{h}.zone = s.zone AND h{h}.slot = s.slot - to_hours({h})" for h in (1, 24, 168))}
+  WHERE date_trunc('month', s.slot) IN (SELECT month FROM months))
+SELECT zone AS PULocationID, slot AS hour_start, CAST(hour(slot) AS INTEGER) AS pickup_hour, CAST(dayofweek(slot) + 1 AS INTEGER) AS pickup_dow,
+  n AS trip_count, lag_1h, lag_24h, lag_168h FROM looked WHERE greatest(n, lag_1h, lag_24h, lag_168h) > 0"""
+
 REFRESH_ZONE_DEMAND_SQL = f"""SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, COUNT(*) AS trip_count
 FROM yellow_trips WHERE {LIGHT_SQL} GROUP BY 1, 2"""
 

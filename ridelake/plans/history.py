@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import paths
-from ridelake.operators import history, refresh
+from ridelake.operators import history, hotspots, refresh
 from ridelake.plans.common import folder_year_sql, nan_sql, parse_time_sql
 from ridelake.session import job_dir
 from ridelake.sources import tables
@@ -36,6 +36,11 @@ def legacy_zone_backfill(spark: SparkSession, base: str) -> DataFrame:
     return filled.select("pickup_datetime", "PULocationID", "zone_origin", "source_path")
 
 
+def pickup_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """The spots where taxis were hailed most, finer than zones, from the positions of older trips."""
+    return hotspots.pickup_hotspots(tables.legacy_trips(spark, base))
+
+
 def yearly_value_drift(spark: SparkSession, base: str) -> DataFrame:
     """How far each trip measure's values moved from one year to the next, from summaries kept for every monthly file."""
     state = refresh.storage_state(spark, *[tables.table_path(base, name) for name in ("legacy_trips", "yellow_trips", "lake_files")])
@@ -77,6 +82,18 @@ SELECT pickup_datetime, coalesce(PULocationID, zone) AS PULocationID,
 FROM trips LEFT JOIN nearest USING (id)"""
 
 
+# Busy cells that touch reach each other through the recursive query.
+PICKUP_HOTSPOTS_SQL = f"""WITH RECURSIVE cells AS (SELECT CAST(floor(round(pickup_latitude * 1000000) / 1000) AS BIGINT) AS a,
+    CAST(floor(round(pickup_longitude * 1000000) / 1000) AS BIGINT) AS b, COUNT(*) AS n, SUM(pickup_latitude) AS north, SUM(pickup_longitude) AS east
+  FROM legacy_trips WHERE {_USABLE} GROUP BY 1, 2),
+busy AS (SELECT * FROM cells QUALIFY (rank() OVER (ORDER BY n DESC) - 1) * 100 < COUNT(*) OVER ()),
+reach AS (SELECT a, b, a AS ra, b AS rb FROM busy
+  UNION SELECT busy.a, busy.b, ra, rb FROM reach JOIN busy ON abs(busy.a - reach.a) <= 1 AND abs(busy.b - reach.b) <= 1),
+roots AS (SELECT a, b, MIN(struct_pack(a := ra, b := rb)) AS root FROM reach GROUP BY ALL)
+SELECT root.a AS lat_cell, root.b AS lon_cell, COUNT(*) AS cell_count, CAST(SUM(n) AS BIGINT) AS trip_count,
+  SUM(north) / SUM(n) AS latitude, SUM(east) / SUM(n) AS longitude FROM busy JOIN roots USING (a, b) GROUP BY 1, 2"""
+
+
 # Exact, where the job works from sketches.
 YEARLY_VALUE_DRIFT_SQL = f"""WITH long AS (UNPIVOT (SELECT year, {", ".join(f"coalesce({m}, 'NaN'::DOUBLE) AS {m}" for m in history.MEASURES)}
     FROM ({CANONICAL_TRIP_HISTORY_SQL})) ON {", ".join(history.MEASURES)} INTO NAME measure VALUE value),
