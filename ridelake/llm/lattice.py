@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import cut
-from ridelake.llm.components import components
 from ridelake.llm.simhash import unite
 from ridelake.llm.vectors import usable_vectors
+from ridelake.operators.graph import linked_groups
 
 
 @lru_cache(maxsize=1)
@@ -169,7 +169,7 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         return pa.table({"point": point[linked], "links": links[linked], "root": point[root[linked]]})
 
     found = cut(dealt.groupBy("label", "cell", "size", "low", "high").applyInArrow(compare, "point long, links long, root long"))
-    groups = components(found.select("point", "root"))
+    groups = linked_groups(found.select("point", "root"))
     linked = (points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
               .join(groups.withColumnRenamed("node", "point"), "point", "left")
               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import cut
-from ridelake.llm.components import components
+from ridelake.operators.graph import linked_groups
+from ridelake.operators.joins import join_counted
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BLOCK = 1 << 16
@@ -149,25 +150,27 @@ def close_pairs_forest(fps: np.ndarray, reach: int, leaf: int = 512) -> np.ndarr
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                   max_bits: int = 2, sample_size: int = 50_000, shard_rows: int = 8_192,
-                   max_shards: int = 4_096) -> DataFrame:
+                   max_bits: int = 2, shard_rows: int = 8_192, shard_sample: int = 32,
+                   max_shards: int = 65_536) -> DataFrame:
     """Groups of documents whose fingerprints are linked by at most ``max_bits`` differing bits.
 
     Returns ``id, text_key, fp, group, component``: one row per input row, with a
     hash of its text, a fingerprint that names its group and the smallest id that
     links lead to.  Every pair of close fingerprints is found.  Equal
     fingerprints are one point of the search, however many rows share them.
-    The tree comes from at most ``sample_size`` fingerprints and has at most
-    ``max_shards`` leaves; both bound what the driver holds.  Null ids keep
-    their row and never name a group unless all its ids are null; null and
-    empty texts have fingerprint 0 and are linked like any other.
+    The tree has a leaf for every ``shard_rows`` distinct fingerprints, ``max_shards``
+    at most, and is fitted on about ``shard_sample`` fingerprints for each leaf; both
+    bound what the driver holds.  Beyond that number, shards grow by eight bytes a
+    fingerprint.  Null ids keep their row and never name a group unless all its ids
+    are null; null and empty texts have fingerprint 0 and are linked like any other.
     """
     prints = cut(with_fingerprints(docs, id_col, text_col, shingle))
-    points = cut(prints.groupBy("fp").agg(F.min("id").alias("low")))
+    points = cut(prints.groupBy("fp").agg(F.min("id").alias("low"), F.count("*").alias("rows")))
     total = points.count()
-    picked = points.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(sample_size).toPandas()["fp"]
     shards = int(min(max_shards, -(-total // shard_rows)))
-    nodes = vantage_tree(picked.to_numpy(np.int64).view(np.uint64), shards, max_bits)
+    drawn = F.pmod(F.xxhash64("fp"), F.lit(1 << 40)) < int((1 << 40) * min(1.0, shard_sample * shards / max(1, total)))
+    picked = np.sort(points.where(drawn).select("fp").toPandas()["fp"].to_numpy(np.int64))
+    nodes = vantage_tree(picked.view(np.uint64), shards, max_bits)
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,16 +186,18 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     links = (points.select("fp").mapInPandas(visits, "shard long, fp long")
              .groupBy("shard").applyInPandas(search, "a long, b long"))
-    groups = components(links).withColumnRenamed("node", "fp")
-    rooted = points.join(groups, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    lows = rooted.groupBy("root").agg(F.min("low").alias("component"))
-    return prints.join(rooted.join(lows, "root").select("fp", F.col("root").alias("group"), "component"), "fp"
-                       ).select("id", "text_key", "fp", "group", "component")
+    groups = linked_groups(links).withColumnRenamed("node", "fp")
+    rooted = cut(points.join(groups, "fp", "left").withColumn("group", F.coalesce("root", "fp")).drop("root"))
+    lows = cut(rooted.groupBy("group").agg(F.min("low").alias("component"), F.count("*").alias("times")))
+    # One group, or one fingerprint, may hold a large share of all rows.
+    named = cut(join_counted(rooted, lows, ["group"]).select("fp", "group", "component", F.col("rows").alias("times")))
+    return join_counted(prints, named, ["fp"]).select("id", "text_key", "fp", "group", "component")
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` without near-duplicates: of each group, the row with the smallest id stays."""
-    kept = groups.groupBy("group").agg(F.min(F.struct("id", "text_key")).alias("row")).select("row.*").toDF("_id", "_text")
+    """Rows of ``docs`` without near-duplicates: of each group, the row with the smallest id stays, one without id only if all are."""
+    kept = (groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("row"))
+            .select(F.col("row.id").alias("_id"), F.col("row.text_key").alias("_text")))
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text"))
     rows = docs.join(kept, same, "left_semi")
     repeated = groups.groupBy("id", "text_key").agg(F.count("*").alias("rows")).where("rows > 1")
