@@ -56,20 +56,12 @@ def random_strings(count: int = 4_000, length: int = 32, seed: int = 42) -> list
     return ["".join(rng.choice(list(_ALPHABETS[n % len(_ALPHABETS)]), length)) for n in range(count)]
 
 
-def _draw_texts(docs: DataFrame, text_col: str, max_rows: int, seed: int) -> DataFrame:
-    """About ``max_rows`` texts at most, the same ones each time."""
-    rows = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-    share = min(1.0, max_rows / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
-
-
-def train_ratio(docs: DataFrame, text_col: str = "text", max_rows: int = 20_000, seed: int = 42) -> np.ndarray:
+def train_ratio(docs: DataFrame, text_col: str = "text", seed: int = 42) -> np.ndarray:
     """Log-likelihood ratio of each pair of characters, random strings over ordinary identifiers.
 
-    The samples of ordinary identifiers and of real keys come from about
-    ``max_rows`` documents at most: what a fixed pattern matches is labelled
-    random, every shorter word ordinary.  Long tokens, which the models are to
-    judge, have no label and train neither.
+    Ordinary identifiers and real keys come from every text: what a fixed pattern
+    matches is labelled random, every shorter word ordinary.  Long tokens, which
+    the models are to judge, have no label and train neither.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,13 +71,14 @@ def train_ratio(docs: DataFrame, text_col: str = "text", max_rows: int = 20_000,
                 spans = pattern_spans(text)
                 found[1] += count_pairs([re.split("[:=\"' ]", text[s:e])[-1] for s, e, _ in spans]) if spans else 0
                 gaps = zip([0, *accumulate((end for _, end, _ in spans), max)], [*(start for start, _, _ in spans), len(text)])
-                text = _TOKEN.sub(" ", " ".join([text[end:start] for end, start in gaps]))
-                codes = np.frombuffer(" ".join(_WORD.findall(text)).encode("ascii"), np.uint8).astype(np.int64)
+                words = _WORD.findall(" ".join([text[end:start] for end, start in gaps]))
+                codes = np.frombuffer(" ".join([w for w in words if len(w) < 16]).encode("ascii"), np.uint8).astype(np.int64)
                 found[0] += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
         kind, a, b = np.nonzero(found)
         yield pa.RecordBatch.from_arrays([*map(pa.array, (kind, a, b, found[kind, a, b]))], ["kind", "a", "b", "n"])
 
-    pairs = _draw_texts(docs, text_col, max_rows, seed).mapInArrow(count, "kind long, a long, b long, n double").groupBy("kind", "a", "b").agg(F.sum("n").alias("n"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+    pairs = texts.mapInArrow(count, "kind long, a long, b long, n double").groupBy("kind", "a", "b").agg(F.sum("n").alias("n"))
     counts = np.stack([np.zeros((128, 128)), count_pairs(random_strings(seed=seed))])
     for row in pairs.collect():  # at most two tables of 128 x 128
         counts[row["kind"], row["a"], row["b"]] += row["n"]
@@ -110,25 +103,27 @@ def _random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, str]
             and re.search("[A-Za-z0-9]", m[0]) and mean_ratio(m[0], ratio) >= least]
 
 
-def fit_least(docs: DataFrame, ratio: np.ndarray, text_col: str = "text", max_rows: int = 20_000, seed: int = 42,
-              lowest: float = 1.0) -> float:
+def fit_least(docs: DataFrame, ratio: np.ndarray, text_col: str = "text", seed: int = 42, lowest: float = 1.0) -> float:
     """The mean ratio, ``lowest`` or more, that best parts random strings from ordinary long tokens.
 
-    Ordinary are the long tokens that several of about ``max_rows`` different texts
-    hold and no fixed pattern matches, as keys seldom recur.  They are far more frequent
-    than keys, so a share of them taken for keys weighs ten times a share of keys missed.
+    Ordinary are the long tokens that several different texts hold and no fixed
+    pattern matches, as keys seldom recur.  They are far more frequent than keys,
+    so a share of them taken for keys weighs ten times a share of keys missed.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[str] = []
-            for text in batch.column("text").to_pylist():
-                found += {text[s:e] for s, e, _ in _random_spans(text, ratio, pattern_spans(text), -np.inf)}
-            tenths = [int(np.floor(10 * mean_ratio(token, ratio))) for token in found]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(tenths, pa.int64())], ["token", "tenth"])
-
-    texts = _draw_texts(docs, text_col, max_rows, seed).distinct()
-    tokens = texts.mapInArrow(score, "token string, tenth long").groupBy("token", "tenth").count().where("count > 1")
+            found: list[tuple[str, str]] = []
+            for text, digest in zip(batch.column("text").to_pylist(), batch.column("digest").to_pylist()):
+                found += {(text[s:e], digest) for s, e, _ in _random_spans(text, ratio, pattern_spans(text), -np.inf)}
+            tenths = [int(np.floor(10 * mean_ratio(token, ratio))) for token, _ in found]
+            columns = [pa.array([f[0] for f in found], pa.string()), pa.array(tenths, pa.int64()), pa.array([f[1] for f in found], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["token", "tenth", "digest"])
+
+    # Copies of a text count once; their digests tell them apart without a shuffle of the texts.
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.md5(text_col).alias("digest"))
+    holders = texts.mapInArrow(score, "token string, tenth long, digest string").distinct()
+    tokens = holders.groupBy("token", "tenth").count().where("count > 1")
     scored = tokens.groupBy("tenth").agg(F.sum("count").alias("n")).collect()
     tenths, counts = np.array([(r["tenth"], r["n"]) for r in scored] or [(-100, 1)]).T
     keys = np.array([mean_ratio(k, ratio) for k in random_strings(length=16, seed=seed + 1)])
