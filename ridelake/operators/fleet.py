@@ -58,8 +58,9 @@ def near_repeats(trips: DataFrame, pickup: str = "tpep_pickup_datetime", dropoff
 
     Adds ``exact_copies``, rows equal in every column, and ``near_copies``, matching rows
     that differ.  Equal rows are counted as one before the search.  Trips are then
-    compared within cells of pickup time and total as wide as the tolerances: one
-    side lies in its own cell, the other also in all neighbouring ones.
+    compared within cells of pickup time and total three times as wide as the
+    tolerances.  Only a trip within a tolerance of its cell's upper end lies in the
+    next one too.
     """
     keys = ["PULocationID", "DOLocationID"]
     given = trips.where(" and ".join(f"{c} is not null" for c in (*keys, pickup, dropoff)))
@@ -70,14 +71,20 @@ def near_repeats(trips: DataFrame, pickup: str = "tpep_pickup_datetime", dropoff
     amount = F.when(~missing, F.round(F.col(total) * 100).cast("bigint")).otherwise(F.lit(-(1 << 60)))
     points = rows.select(*keys, "_id", "_rows", times.micros(pickup).alias("up"), times.micros(dropoff).alias("off"), amount.alias("paid"))
     width = seconds * 1_000_000
-    cell = [F.floor(F.col("up") / width).alias("cell_up"), F.floor(F.col("paid") / cents).alias("cell_paid")]
-    asked = points.select("*", *cell)
-    around = (points.select("*", *cell)
-              .selectExpr(*keys, "_id as other", "_rows as other_rows", "up as other_up", "off as other_off", "paid as other_paid",
-                          "explode(sequence(cell_up - 1, cell_up + 1)) as cell_up", "cell_paid as own_paid")
-              .withColumn("cell_paid", F.explode(F.expr("sequence(own_paid - 1, own_paid + 1)"))).drop("own_paid"))
-    near = (asked.join(around, [*keys, "cell_up", "cell_paid"])
-            .where(f"_id <> other and abs(up - other_up) <= {width} and abs(off - other_off) <= {width} and abs(paid - other_paid) <= {cents}")
+
+    def cell(value, reach):
+        return F.floor(value / (3 * reach))
+
+    def cells(name, reach):
+        return F.explode(F.sequence(cell(F.col(name), reach), cell(F.col(name) + reach, reach)))
+
+    placed = points.select("*", cells("up", width).alias("cell_up")).select("*", cells("paid", cents).alias("cell_paid"))
+    # Both sides need the same columns, so the table is shuffled once for both.  Two trips may
+    # share several cells; they are compared in the one of the later pickup and the higher total.
+    near = (placed.alias("a").join(placed.alias("b"), [*keys, "cell_up", "cell_paid"])
+            .where((F.col("cell_up") == cell(F.greatest("a.up", "b.up"), width)) & (F.col("cell_paid") == cell(F.greatest("a.paid", "b.paid"), cents)))
+            .where(f"a._id < b._id and abs(a.up - b.up) <= {width} and abs(a.off - b.off) <= {width} and abs(a.paid - b.paid) <= {cents}")
+            .selectExpr("stack(2, a._id, b._rows, b._id, a._rows) as (_id, other_rows)")
             .groupBy("_id").agg(F.sum("other_rows").alias("near_copies")))
     found = (rows.join(near, "_id", "left").withColumn("near_copies", F.coalesce("near_copies", F.lit(0)).cast("bigint"))
              .withColumn("exact_copies", F.col("_rows") - 1).where("near_copies > 0 or exact_copies > 0"))

@@ -64,3 +64,17 @@ def test_near_repeats_equal_all_pairs(spark):
             expected[repr((*r, sum(near) - 1, len(near) - sum(near)))] += 1
     found = fleet.near_repeats(spark.createDataFrame(rows, columns))
     assert Counter(repr(tuple(r)) for r in found.collect()) == expected
+
+
+def test_near_repeats_of_odd_trips_and_between_cells(spark):
+    columns = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID long, DOLocationID long, total_amount double"
+    minute, end = dt.timedelta(minutes=1), START + dt.timedelta(minutes=20)
+    empty = spark.createDataFrame([], columns)
+    assert fleet.near_repeats(empty).count() == 0
+    # A chain of trips a minute and a dollar apart: each one matches the trips next to it, wherever cells end.
+    chain = [(START + n * minute, end + n * minute, 1, 2, n - 10.0) for n in range(20)]
+    odd = [(None, end, 1, 2, 3.0), (START, None, 1, 2, 3.0), (START, end, None, 2, 3.0), (START, end, 1, None, 3.0)] * 2
+    found = fleet.near_repeats(spark.createDataFrame(chain + odd, columns))
+    assert Counter(map(tuple, found.collect())) == Counter((*r, 0, 1 if r in (chain[0], chain[-1]) else 2) for r in chain)
+    # Both sides of the comparison read one shuffled table.
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
