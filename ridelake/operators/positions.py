legacy_zone_backfill: compare each position only with zones that can be nearest in its cell

Symptom: A few tasks of legacy_zone_backfill ran up to 7 s while the median task took 0.1 s.
Evidence: The slow tasks looked up the nearest zone. Each cell kept every zone up to two cell widths farther than its nearest one, on average 263 of 265, so each row computed 263 distances.
Fix: A zone is kept for a cell only if it can be nearer than the one nearest to the cell's middle somewhere in the cell, which also counts how close the two zones lie together. The smallest distance is now taken once per cell, not once per zone. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 236 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 136 -> 12 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 3330 -> 530 s, shuffle 0.83 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 276 -> 50 s, peak JVM execution memory of a task 168 -> 68 MB; with hot keys, at 1 GB of input CPU 576 -> 249 s, shuffle 0.14 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 99 -> 10 s, peak JVM execution memory of a task 135 -> 67 MB.

@@ -52,6 +52,31 @@ def _half_chord(longitude_a, latitude_a, longitude_b, latitude_b) -> Column:
     return across * across + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * along * along
 
 
+def zones_near_cells(cells: DataFrame, centres: DataFrame, longitude: str, latitude: str, zone: str, cell: float) -> DataFrame:
+    """``cell_x, cell_y, near``: the zones, as ``id, x, y``, that can be nearest somewhere in each cell of ``cell`` degrees.
+
+    The zone nearest to a cell's middle is kept, and every other one that can be nearer
+    than it at some point of the cell.
+    """
+    # One row that lists all centres.
+    every = centres.agg(F.collect_list(F.struct(F.col(zone).alias("id"), F.col(longitude).alias("x"), F.col(latitude).alias("y"))).alias("every"))
+    middle = [(F.col(c) + 0.5) * cell for c in ("cell_x", "cell_y")]
+    far = cells.join(F.broadcast(every)).select("cell_x", "cell_y", F.transform("every", lambda c: F.struct(
+        _half_chord(*middle, c["x"], c["y"]).alias("far"), c.alias("zone"))).alias("every"))
+    # No point of a cell is farther from its middle than half the cell's diagonal.
+    reach = F.radians(F.lit(cell)) / 2 ** 0.5
+    first = F.col("first.zone")
+
+    def can_be_nearest(c):
+        # Going that far brings a zone nearer by at most this much, compared with the first one.
+        # It is little for zones that lie close together.
+        gain = reach * F.sqrt(_half_chord(first["x"], first["y"], c["zone"]["x"], c["zone"]["y"]))
+        return c["far"] - F.col("first.far") <= gain + 1e-14
+
+    near = F.filter("every", can_be_nearest)
+    return far.withColumn("first", F.array_min("every")).select("cell_x", "cell_y", F.transform(near, lambda c: c["zone"]).alias("near"))
+
+
 def nearest_zone(rows: DataFrame, centres: DataFrame, longitude: str, latitude: str, zone: str, cell: float = 0.01) -> DataFrame:
     """``rows`` with the ``zone`` whose centre is nearest by great-circle distance, the smaller one on a tie.
 
@@ -63,19 +88,7 @@ def nearest_zone(rows: DataFrame, centres: DataFrame, longitude: str, latitude:
     """
     at = [F.floor(F.col(c) / cell).alias(name) for c, name in ((longitude, "cell_x"), (latitude, "cell_y"))]
     placed = rows.select("*", *at)
-    # One row that lists all centres.
-    every = centres.agg(F.collect_list(F.struct(F.col(zone).alias("id"), F.col(longitude).alias("x"), F.col(latitude).alias("y"))).alias("every"))
-    middle = [(F.col(c) + 0.5) * cell for c in ("cell_x", "cell_y")]
-
-    def angle(c):
-        return 2 * F.asin(F.least(F.lit(1.0), F.sqrt(_half_chord(*middle, c["x"], c["y"]))))
-
-    # No point of a cell is farther from its middle than half the cell's two sides.
-    reach = F.radians(F.lit(cell)) * 2 + 1e-9
-    cells = (placed.select("cell_x", "cell_y").distinct().join(F.broadcast(every))
-             .withColumn("every", F.transform("every", lambda c: F.struct(angle(c).alias("far"), c.alias("zone")))))
-    near = F.filter("every", lambda c: c["far"] <= F.array_min("every")["far"] + reach)
-    cells = materialise(cells.select("cell_x", "cell_y", F.transform(near, lambda c: c["zone"]).alias("near")))
+    cells = materialise(zones_near_cells(placed.select("cell_x", "cell_y").distinct(), centres, longitude, latitude, zone, cell))
     best = F.array_min(F.transform("near", lambda c: F.struct(
         _half_chord(F.col(longitude), F.col(latitude), c["x"], c["y"]).alias("far"), c["id"].alias("id"))))
     return placed.join(cells, ["cell_x", "cell_y"]).withColumn(zone, best["id"]).select(*rows.columns, *([] if zone in rows.columns else [zone]))

@@ -77,6 +77,19 @@ def test_nearest_zone_on_the_whole_globe(spark):
     assert len(found) == len(spots) and all(r["zone"] == nearest(r["x"], r["y"]) for r in found)
 
 
+def test_few_zones_can_be_nearest_in_a_cell_away_from_them(spark):
+    rng = random.Random(9)
+    centres = [(n, rng.uniform(-74.0, -73.99), rng.uniform(40.70, 40.71)) for n in range(200)]
+    table = spark.createDataFrame(centres, "zone long, x double, y double")
+    cells = spark.createDataFrame([(-7395, 4075), (-7400, 4070)], "cell_x long, cell_y long")
+    away, among = (r["near"] for r in positions.zones_near_cells(cells, table, "x", "y", "zone", 0.01).orderBy(F.desc("cell_x")).collect())
+    assert len(away) <= 10 and len(among) == 200
+    # Without centres, and for rows that come twice.
+    spots = spark.createDataFrame([(-73.945, 40.755, None)] * 2, "x double, y double, zone long")
+    assert [r["zone"] for r in positions.nearest_zone(spots, table.limit(0), "x", "y", "zone").collect()] == [None] * 2
+    assert len({r["zone"] for r in positions.nearest_zone(spots, table, "x", "y", "zone").collect()} & {c["id"] for c in away}) == 1
+
+
 def test_durations_beat_the_median_and_ignore_what_is_unknown_at_the_start(spark, sf001, scratch_dir):
     found = models.trip_duration_model(spark, sf001).toPandas()
     assert len(found) > 500 and np.isfinite(found.predicted_min).all() and (found.predicted_min > 0).all()
