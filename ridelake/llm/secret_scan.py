op7_secret_scan: find long tokens and words without slow character-class patterns

Symptom: op7_secret_scan took 258 task seconds per GB of text, 220 of them in Python.
Evidence: In a profile of 30,000 texts, nearly all of the time went into regular expressions that try a run of any of 68 characters at every place: twice in each of three passes for keys, and once more for the words that train the character model.
Fix: Texts are translated to one mark for every character of a word, so a long token is a fixed run of marks, found in one quick search. Hex keys are looked for only inside long tokens, where all of them lie. The pairs of characters in words are counted with numpy, without a string for every word. Results are the same.
Effect: at 0.6 GB of input CPU 449 -> 317 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2999 -> 1670 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 249 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,14 +22,25 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_WORD = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
+_INNER = [bool(re.fullmatch("[A-Za-z0-9+/_=-]", chr(c), re.ASCII)) for c in range(256)]
+# Translation tables: every character outside words becomes a space; those of words stay or all become an x.
+_WORDS = bytes(c if inner else ord(" ") for c, inner in enumerate(_INNER))
+_MARKS = bytes(ord("x") if inner else ord(" ") for inner in _INNER)
+_LONG = re.compile(b"x" * 16 + b"x*")
 KINDS = ("assign", "access", "hex", "random")
 # Alphabets of keys and passwords that programs make.
 _ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 
 
+def long_tokens(text: str) -> list[tuple[int, int]]:
+    """``start, end`` of all tokens of 16 characters or more.
+
+    A fixed run of marks is found several times faster than a run of any of many characters.
+    """
+    return [m.span() for m in _LONG.finditer(text.encode("ascii", "replace").translate(_MARKS))]
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of all matches of the fixed patterns, in order."""
     spans = []
@@ -37,7 +48,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
-    spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
+    spans += [(*m.span(), "hex") for start, end in long_tokens(text) for m in _HEX.finditer(text, start, end)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -50,6 +61,15 @@ def count_pairs(strings: list[str]) -> np.ndarray:
     return counts
 
 
+def count_word_pairs(text: str) -> np.ndarray:
+    """How often each character follows each other one in the words of 4 to 15 characters, joined by spaces."""
+    codes = np.frombuffer(b" " + text.encode("ascii", "replace").translate(_WORDS), np.uint8)
+    word = np.cumsum(codes == ord(" "))  # the number of each character's word, which includes the space before it
+    size = np.bincount(word) - 1
+    codes = codes[((size >= 4) & (size < 16))[word]][1:].astype(np.int64)
+    return np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+
+
 def random_strings(count: int = 4_000, length: int = 32, seed: int = 42) -> list[str]:
     """Random strings over the usual alphabets of keys, as labelled samples of that class."""
     rng = np.random.default_rng(seed)
@@ -71,9 +91,7 @@ def train_ratio(docs: DataFrame, text_col: str = "text", seed: int = 42) -> np.n
                 spans = pattern_spans(text)
                 found[1] += count_pairs([re.split("[:=\"' ]", text[s:e])[-1] for s, e, _ in spans]) if spans else 0
                 gaps = zip([0, *accumulate((end for _, end, _ in spans), max)], [*(start for start, _, _ in spans), len(text)])
-                words = _WORD.findall(" ".join([text[end:start] for end, start in gaps]))
-                codes = np.frombuffer(" ".join([w for w in words if len(w) < 16]).encode("ascii"), np.uint8).astype(np.int64)
-                found[0] += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+                found[0] += count_word_pairs(" ".join([text[end:start] for end, start in gaps]))
         kind, a, b = np.nonzero(found)
         yield pa.RecordBatch.from_arrays([*map(pa.array, (kind, a, b, found[kind, a, b]))], ["kind", "a", "b", "n"])
 
@@ -82,7 +100,7 @@ def train_ratio(docs: DataFrame, text_col: str = "text", seed: int = 42) -> np.n
     counts = np.stack([np.zeros((128, 128)), count_pairs(random_strings(seed=seed))])
     for row in pairs.collect():  # at most two tables of 128 x 128
         counts[row["kind"], row["a"], row["b"]] += row["n"]
-    inner = np.array([bool(_WORD.fullmatch(chr(c) * 4)) for c in range(128)])
+    inner = np.array(_INNER[:128])
     single = (counts.sum(axis=1, keepdims=True) + 0.5) * inner  # rare pairs fall back on how frequent the second character is
     smooth = counts * inner + 10 * single / single.sum(axis=2, keepdims=True)
     likely = np.log(np.where(inner, smooth, 1) / smooth.sum(axis=2, keepdims=True))
@@ -98,9 +116,9 @@ def mean_ratio(token: str, ratio: np.ndarray) -> float:
 def _random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, str]], least: float) -> list[tuple[int, int, str]]:
     """Long tokens whose mean ratio reaches ``least`` and that no known span touches; rules such as ``=====`` are none."""
     starts, reached = [s for s, _, _ in known], [0, *accumulate((e for _, e, _ in known), max)]
-    return [(*m.span(), "random") for m in _TOKEN.finditer(text)
-            if reached[bisect_left(starts, m.end())] <= m.start()
-            and re.search("[A-Za-z0-9]", m[0]) and mean_ratio(m[0], ratio) >= least]
+    return [(start, end, "random") for start, end in long_tokens(text)
+            if reached[bisect_left(starts, end)] <= start
+            and re.search("[A-Za-z0-9]", text[start:end]) and mean_ratio(text[start:end], ratio) >= least]
 
 
 def fit_least(docs: DataFrame, ratio: np.ndarray, text_col: str = "text", seed: int = 42, lowest: float = 1.0) -> float:
