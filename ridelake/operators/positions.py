legacy_zone_backfill: find the zones' median positions without shuffling every position

Symptom: legacy_zone_backfill sent both coordinates of every trip with a zone through a shuffle by zone and place, so the trips of a busy place met in one partition.
Evidence: On a copy of 2,836,920 trips with a fifth of them in one place, this shuffle wrote 56 of 95 MB.
Fix: The shuffle only served a join with the cells that hold the middle values, at most two for each zone and coordinate. These are now broadcast; their number depends on the zones, not on the trips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 236 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 136 -> 12 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 3330 -> 530 s, shuffle 0.83 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 276 -> 50 s, peak JVM execution memory of a task 168 -> 68 MB; with hot keys, at 1 GB of input CPU 576 -> 249 s, shuffle 0.14 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 99 -> 10 s, peak JVM execution memory of a task 135 -> 67 MB.

@@ -23,7 +23,7 @@ def exact_medians(rows: DataFrame, by: str, values: list[str], cell: float = 0.0
     Values are first counted in cells of width ``cell``.  The running counts tell
     which cells hold the middle values, and only the values there are sorted.  So no
     group's values ever meet in one task, however many rows it has.  Values must be
-    present and not NaN.
+    present and not NaN, and there may be some thousand groups.
     """
     long = rows.select(by, F.explode(F.array(*[F.struct(F.lit(v).alias("name"), F.col(v).alias("value")) for v in values])).alias("x"))
     long = long.select(by, "x.name", "x.value", F.floor(F.col("x.value") / cell).alias("cell"))
@@ -36,7 +36,8 @@ def exact_medians(rows: DataFrame, by: str, values: list[str], cell: float = 0.0
     cells = cells.select("*", F.expr("array_distinct(array(bigint((all + 1) div 2), bigint(all div 2 + 1)))").alias("middle"))
     chosen = cells.where(F.exists("middle", lambda m: (m > F.col("before")) & (m <= F.col("before") + F.col("n"))))
     within = Window.partitionBy(*group, "cell").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    counted = (long.join(chosen.select(*group, "cell", "before", "middle"), [*group, "cell"])
+    # A group has at most two such cells for each of ``values``, so they fit every task and no value is shuffled to them.
+    counted = (long.join(F.broadcast(chosen.select(*group, "cell", "before", "middle")), [*group, "cell"])
                .groupBy(*group, "cell", "before", "middle", "value").agg(F.count(F.lit(1)).alias("n"))
                .withColumn("before", F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0))))
     places = counted.select(*group, "value", "before", "n", F.explode("middle").alias("place"))

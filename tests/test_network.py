@@ -59,6 +59,18 @@ def test_medians_are_exact(spark, cell):
     assert {r["k"]: (r["a"], r["b"]) for r in found.collect()} == expected
 
 
+def test_medians_shuffle_no_single_values(spark):
+    # A busy group, one value in one group, and rows without a group.
+    rows = [(1, n / 7, 5.0) for n in range(50)] + [(2, 0.5, -1.0), (None, 1.0, 1.0), (None, 1.0, 1.0)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = positions.exact_medians(spark.createDataFrame(rows, "k long, a double, b double"), "k", ["a", "b"])
+        assert {tuple(r) for r in found.collect()} == {(1, statistics.median(n / 7 for n in range(50)), 5.0), (2, 0.5, -1.0)}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_nearest_zone_on_the_whole_globe(spark):
     rng = random.Random(8)
     centres = [(n, rng.uniform(-180, 180), rng.uniform(-90, 90)) for n in range(60)] + [(77, 10.0, 20.0), (70, 10.0, 20.0)]
